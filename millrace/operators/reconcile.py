@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +46,15 @@ def _scale(df: DataFrame, name: str) -> int | None:
 def sums_match(s: Column, t: Column, tolerance: float) -> Column:
     """Relative difference strictly below ``tolerance``, or both sums 0.
 
-    Compared without division: |s - t| < tolerance * |s|. A zero source
-    matches only a zero target.
+    Compared exactly and without division, with the tolerance as a fraction
+    num/den: |s - t| x den < |s| x num, both sides at the sums' own scale
+    (mixing decimal scales in one comparison can lose the smaller side).
+    A zero source matches only a zero target.
     """
-    tol = F.lit(Decimal(str(tolerance)))
-    return F.when(s == 0, t == 0).otherwise(F.abs(s - t) < tol * F.abs(s))
+    frac = Fraction(str(tolerance)).limit_denominator(10**9)
+    lhs = F.abs(s - t) * F.lit(frac.denominator)
+    rhs = F.abs(s) * F.lit(frac.numerator)
+    return F.when(s == 0, t == 0).otherwise(lhs < rhs)
 
 
 def difference_pct(s: Column, t: Column, scale: int | None) -> Column:
