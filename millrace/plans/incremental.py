@@ -144,6 +144,21 @@ def write_aggregate_by_date(aggregate: DataFrame, path: str) -> None:
     )
 
 
+def replace_dates(aggregate: DataFrame, dates: DataFrame, path: str) -> None:
+    """Rewrite ``dates`` of a date-partitioned aggregate: dates with rows in
+    ``aggregate`` are replaced, dates without rows are emptied.
+
+    Dynamic partition overwrite only touches dates that have rows, so a date
+    whose last fact moved to another day is overwritten with an empty result
+    on its own. Such dates are few and bounded by the calendar.
+    """
+    write_aggregate_by_date(aggregate, path)
+    gone = dates.join(aggregate.select("date").distinct(), "date", "left_anti").collect()
+    empty = aggregate.limit(0).drop("date")
+    for (day,) in gone:
+        empty.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
+
+
 def read_aggregate_by_date(spark, path: str) -> DataFrame:
     df = spark.read.parquet(path).withColumn("date", F.col("date").cast("date"))
     return df.select(*[col(c) for c in AGGREGATE_COLUMNS if c in df.columns])
@@ -184,5 +199,5 @@ def refresh_daily_revenue(
     dates = touched_dates(old_fact, new_fact, cand, "transaction_id")
     # Sale dates are bounded by the calendar, so the date set is safe to broadcast.
     rewritten = new_fact.join(F.broadcast(dates), sale_date() == F.col("date"), "left_semi")
-    write_aggregate_by_date(curate_daily_revenue(rewritten, run_ts), path)
+    replace_dates(curate_daily_revenue(rewritten, run_ts), dates, path)
     return dates

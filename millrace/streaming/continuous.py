@@ -31,7 +31,7 @@ from millrace.operators import quality as q
 from millrace.operators.modeling import AGGREGATE_COLUMNS
 from millrace.operators.versioning import deduplicate_latest
 from millrace.plans.curate import curate_daily_revenue, curate_fact
-from millrace.plans.incremental import read_aggregate_by_date, write_aggregate_by_date
+from millrace.plans.incremental import read_aggregate_by_date, replace_dates
 from millrace.sources.landing import DAY_COLUMNS
 
 
@@ -161,7 +161,7 @@ def maintain_daily_revenue(
         fact = curate_fact(current, customers, products, run_ts)
         # Sale dates are bounded by the calendar, so the touched set is safe to broadcast.
         touched = fact.join(F.broadcast(dates), F.to_date("transaction_date") == F.col("date"), "left_semi")
-        write_aggregate_by_date(curate_daily_revenue(touched, run_ts), aggregate_path)
+        replace_dates(curate_daily_revenue(touched, run_ts), dates, aggregate_path)
 
     return maintain_latest(stream, "transaction_id", order, latest_path, checkpoint, refresh)
 

@@ -177,3 +177,16 @@ def test_building_transforms_starts_no_job(spark, tmp_path):
     spark.sparkContext.setJobGroup("lazy-check", "lazy-check")
     curate_daily_revenue(curate_fact(txn, cust, prod, T0), T0)
     assert tracker.getJobIdsForGroup("lazy-check") == []
+
+
+def test_replace_dates_clears_a_date_left_without_rows(spark, tmp_path):
+    from millrace.plans.incremental import read_aggregate_by_date, replace_dates, write_aggregate_by_date
+
+    path = str(tmp_path / "by_date")
+    d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    schema = "date DATE, region STRING, daily_revenue DECIMAL(38,2)"
+    write_aggregate_by_date(spark.createDataFrame([(d1, "EU", Decimal("1")), (d2, "EU", Decimal("2"))], schema), path)
+    moved = spark.createDataFrame([(d2, "EU", Decimal("3"))], schema)
+    replace_dates(moved, spark.createDataFrame([(d1,), (d2,)], "date DATE"), path)
+    back = read_aggregate_by_date(spark, path).collect()
+    assert [(r.date, r.daily_revenue) for r in back] == [(d2, Decimal("3.00"))]
