@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.columns import col
 from millrace.jobs.context import RUN_TS, RUN_TS_SQL, table, work_folder
 from millrace.operators import quality as q
-from millrace.plans.publish import write_parquet
 
 # Contact e-mail shape used by the customer suites.
 EMAIL_PATTERN = r"^[\w\.-]+@[\w\.-]+\.\w+$"
@@ -352,3 +350,24 @@ def validate_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per column of the landed transactions, in one pass."""
     return q.null_profile(_txn(spark, tables_dir))
+
+
+# A raw channel value normalized: spaces and tabs stripped from both ends, lower case.
+CHANNEL_PROFILE_SQL = """
+SELECT channel AS raw_value, count(*) AS rows,
+       coalesce(regexp_matches(channel, '^(?:(web|store|app|phone)$)'), false) AS raw_valid,
+       lower(regexp_replace(channel, '^[ \\t]+|[ \\t]+$', '', 'g')) AS normalized_value
+FROM txn_landing
+GROUP BY channel
+"""
+
+
+def channel_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw sales-channel spelling: rows, whether it passes the channel
+    rule as landed, and its normalized form (padding stripped, lower case)."""
+    from millrace.operators.profiling import value_profile
+
+    raw = F.col("raw_value")
+    valid = raw.rlike(q.anchored(CHANNEL_PATTERN))
+    normalized = F.lower(F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", ""))
+    return value_profile(_txn(spark, tables_dir), "channel", valid, normalized)

@@ -321,3 +321,20 @@ def dimension_key_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
             ("product_catalog", table(spark, tables_dir, "product_catalog"), "product_id"),
         ]
     )
+
+
+WAREHOUSE_BATCHES_SQL = """
+WITH f AS (SELECT *, min(load_batch_id) OVER (PARTITION BY transaction_id) AS first_batch FROM warehouse_facts)
+SELECT load_batch_id, count(*) AS rows, count(DISTINCT transaction_id) AS distinct_transactions,
+       count(DISTINCT CASE WHEN first_batch < load_batch_id THEN transaction_id END) AS reappended_transactions,
+       CAST(sum(transaction_amount) AS DECIMAL(38,2)) AS total_amount,
+       count(*) FILTER (WHERE transaction_amount IS NULL) AS null_amounts,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM f
+GROUP BY load_batch_id
+"""
+
+
+def warehouse_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per warehouse load batch: size, re-appended transactions and amount totals."""
+    return profiling.load_batches(_warehouse(spark, tables_dir))

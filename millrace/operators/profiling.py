@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import col, landing_date, sale_date
@@ -81,3 +81,39 @@ def key_fanout(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def load_batches(loads: DataFrame, key: str = "transaction_id", batch: str = "load_batch_id") -> DataFrame:
+    """Per warehouse load batch: rows, distinct keys, keys already appended by
+    an earlier batch, amount totals and the load time span.
+
+    The earliest batch of each key comes from a per-key window; a key
+    appears in few batches, so every window partition is small.
+    """
+    from pyspark.sql import Window
+
+    first = F.min(col(batch)).over(Window.partitionBy(col(key)))
+    flagged = loads.withColumn("__first_batch", first)
+    return flagged.groupBy(col(batch).alias(batch)).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(col(key)).alias("distinct_transactions"),
+        F.count_distinct(F.when(F.col("__first_batch") < col(batch), col(key))).alias("reappended_transactions"),
+        F.sum("transaction_amount").cast("decimal(38,2)").alias("total_amount"),
+        F.count_if(col("transaction_amount").isNull()).alias("null_amounts"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    ).select(
+        batch, *[F.col(c).cast("long").alias(c) for c in ("rows", "distinct_transactions", "reappended_transactions")],
+        "total_amount", F.col("null_amounts").cast("long").alias("null_amounts"), "first_loaded_at", "last_loaded_at",
+    )
+
+
+def value_profile(df: DataFrame, column: str, valid: Column, normalized: Column) -> DataFrame:
+    """Per raw value of a text column (NULL one value): rows, whether the raw
+    value passes ``valid`` (NULL never does) and its ``normalized`` form."""
+    return df.groupBy(col(column).alias("raw_value")).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
+        "raw_value",
+        "rows",
+        F.coalesce(valid, F.lit(False)).alias("raw_valid"),
+        normalized.alias("normalized_value"),
+    )

@@ -26,7 +26,7 @@ def register_partitioned(df: DataFrame, name: str, path: str, partition_cols: Se
     """
     spark = df.sparkSession
     (
-        df.hint("rebalance")
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("path", path)
         .partitionBy(*partition_cols)

@@ -48,12 +48,13 @@ def land_partitioned(df: DataFrame, prefix: str, columns: Sequence[str] = DAY_CO
     """Write rows under their own landing day, replacing only the days present.
 
     Dynamic partition overwrite: a day present in ``df`` replaces that day's
-    folder; other days stay. Rows are rebalanced first so that output files
-    have even sizes even when one day holds most rows.
+    folder; other days stay. Rows are rebalanced on the day columns first:
+    each day's rows meet in few tasks (few files per day), and adaptive
+    execution splits a day holding most rows into even-sized pieces.
     """
     (
         padded_day_columns(df, columns)
-        .hint("rebalance")
+        .hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*columns)

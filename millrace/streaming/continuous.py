@@ -146,20 +146,29 @@ def maintain_daily_revenue(
     leaves its old date's totals, however late it arrives.
     """
     spark = stream.sparkSession
-    columns = stream.columns
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
-        current = read_latest(spark, latest_path, "transaction_id", order, columns)
-        previous_batches = spark.read.parquet(latest_path).where(F.col("batch_id") < batch_id).drop("batch_id")
-        previous = deduplicate_latest(previous_batches, ["transaction_id"], order) if batch_id > 0 else None
+        versions = spark.read.parquet(latest_path)
         keys = changed.select(col("transaction_id").alias("__k")).distinct()
-        dates = changed.select(F.to_date("transaction_date").alias("date"))
-        if previous is not None:
-            replaced = previous.join(keys, previous["transaction_id"].eqNullSafe(F.col("__k")), "left_semi")
-            dates = dates.unionByName(replaced.select(F.to_date("transaction_date").alias("date")))
-        dates = dates.distinct()
-        fact = curate_fact(current, customers, products, run_ts)
+        # Touched dates: those of the new versions and of the versions they replace.
+        earlier = versions.where(F.col("batch_id") < batch_id).drop("batch_id")
+        replaced = earlier.join(keys, earlier["transaction_id"].eqNullSafe(F.col("__k")), "left_semi")
+        dates = (
+            changed.select(F.to_date("transaction_date").alias("date"))
+            .unionByName(replaced.select(F.to_date("transaction_date").alias("date")))
+            .distinct()
+        )
+        # Only keys with some version on a touched date can hold a current fact
+        # row there, so the latest-version shuffle is limited to them.
         # Sale dates are bounded by the calendar, so the touched set is safe to broadcast.
+        all_versions = versions.drop("batch_id")
+        on_dates = all_versions.join(F.broadcast(dates), F.to_date("transaction_date") == F.col("date"), "left_semi")
+        cand = on_dates.select(col("transaction_id").alias("__c")).distinct()
+        latest = deduplicate_latest(
+            all_versions.join(cand, all_versions["transaction_id"].eqNullSafe(F.col("__c")), "left_semi"),
+            ["transaction_id"], order,
+        )
+        fact = curate_fact(latest, customers, products, run_ts)
         touched = fact.join(F.broadcast(dates), F.to_date("transaction_date") == F.col("date"), "left_semi")
         replace_dates(curate_daily_revenue(touched, run_ts), dates, aggregate_path)
 

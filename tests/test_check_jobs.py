@@ -19,6 +19,8 @@ CASES = [
     (k.quarantine_transactions, k.QUARANTINE_REASON_COUNTS_SQL),
     (k.validate_all_datasets, k.ALL_DATASET_SUMMARIES_SQL),
     (k.column_null_profile, k.TRANSACTION_NULL_PROFILE_SQL),
+    (k.channel_value_profile, k.CHANNEL_PROFILE_SQL),
+    (r.warehouse_batch_summary, r.WAREHOUSE_BATCHES_SQL),
     (r.reconcile_counts, r.LANDING_WAREHOUSE_COUNTS_SQL),
     (r.reconcile_sums, r.LANDING_WAREHOUSE_AMOUNT_SUMS_SQL),
     (r.reconcile, r.LANDING_WAREHOUSE_RECONCILIATION_SQL),

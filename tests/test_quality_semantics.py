@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.operators import quality as q
 from millrace.operators import reconcile as rec
