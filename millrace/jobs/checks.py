@@ -321,8 +321,8 @@ def quarantine_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write valid and quarantined transactions apart; count rows per reason."""
     from millrace.plans.gate import quarantine
 
-    base = work_folder(spark, "transactions_quarantine")
-    return quarantine(_txn(spark, tables_dir), row_rules(), RUN_TS, f"{base}/valid", f"{base}/quarantine")
+    target = work_folder(spark, "transactions_quarantine")
+    return quarantine(_txn(spark, tables_dir), row_rules(), RUN_TS, target)
 
 
 def validate_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ RUN_TS = dt.datetime(2026, 9, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
 RUN_DATE = RUN_TS.date()
 ENV = "dev"
 
-# The same run time as a SQL literal, for reference queries.
+# The same run time as a SQL literal, for the SQL statements of job results.
 RUN_TS_SQL = "TIMESTAMP '2026-09-01 06:00:00'"
 
 

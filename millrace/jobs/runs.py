@@ -154,9 +154,13 @@ def incremental_daily_aggregates(spark: SparkSession, tables_dir: str) -> DataFr
     """Daily revenue refreshed for the dates touched by the last landing day only."""
     txn, customers, products = _tables(spark, tables_dir)
     last = txn.agg(F.max(landing_date())).first()[0]
-    path = work_folder(spark, "agg_daily_revenue_by_date")
+    base = work_folder(spark, "incremental_revenue")
+    path = f"{base}/agg_daily_revenue"
+    # The previous run: its fact and aggregate as stored before the last landing day.
     before = [df.where(landing_date() < F.lit(last)) for df in (txn, customers, products)]
-    incremental.write_aggregate_by_date(curate_daily_revenue(curate_fact(*before, RUN_TS), RUN_TS), path)
-    incremental.refresh_daily_revenue(txn, customers, products, last, RUN_TS, path)
+    curate_fact(*before, RUN_TS).write.parquet(f"{base}/previous_fact")
+    previous = spark.read.parquet(f"{base}/previous_fact")
+    incremental.write_aggregate_by_date(curate_daily_revenue(previous, RUN_TS), path)
+    incremental.refresh_daily_revenue(previous, txn, customers, products, last, RUN_TS, path, f"{base}/fact")
     out = incremental.read_aggregate_by_date(spark, path)
     return out.drop("_processed_ts")

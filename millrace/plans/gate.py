@@ -38,35 +38,37 @@ def gated_write(
 REASON_COUNT_SCHEMA = T.StructType([T.StructField("reason", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def quarantine(
-    df: DataFrame,
-    rules: Sequence[q.Rule],
-    run_ts: dt.datetime,
-    valid_path: str,
-    quarantine_path: str,
-) -> DataFrame:
-    """Write valid rows to one table and rejected rows, with reasons and the
-    run time, to a quarantine table; return row counts per reason.
-
-    Every input row lands in exactly one table. The rows are judged once and
-    written in one pass each; per-reason counts are observed during the
-    quarantine write, so no extra scan is needed. Reasons that never occur
-    are reported with 0, and ``valid`` counts the valid rows.
+def quarantine(df: DataFrame, rules: Sequence[q.Rule], run_ts: dt.datetime, target: str) -> DataFrame:
+    """Split rows into a valid table and a quarantine table in one pass and
+    return row counts per reason.
+
+    Rows are judged once and written once, partitioned by ``valid``:
+    ``<target>/valid=true`` holds the valid rows and ``<target>/valid=false``
+    the rejected rows with their reasons; both carry the run time. Every
+    input row lands in exactly one table. Counts per reason (a row with two
+    reasons counts under both) and of valid rows are observed during the
+    write; reasons that never occur are reported with 0.
     """
-    flagged = q.filter_invalid(df, rules)
-    valid, rejected = q.split_valid(flagged)
-    valid_rows = observed_write(valid.drop("valid", "reasons"), valid_path)
-    obs = Observation("quarantined")
-    metrics = [
-        F.count_if(F.array_contains("reasons", r.rule_name)).alias(f"r{i}") for i, r in enumerate(rules)
-    ]
+    flagged = q.filter_invalid(df, rules).withColumn("_judged_ts", F.lit(run_ts).cast("timestamp"))
+    obs = Observation("quarantine")
+    metrics = [F.count_if(F.array_contains("reasons", r.rule_name)).alias(f"r{i}") for i, r in enumerate(rules)]
+    metrics.append(F.count_if(F.col("valid")).alias("valid"))
     (
-        rejected.drop("valid")
-        .withColumn("_quarantined_ts", F.lit(run_ts).cast("timestamp"))
-        .observe(obs, *metrics)
+        flagged.observe(obs, *metrics)
         .write.mode("overwrite")
-        .parquet(quarantine_path)
+        .partitionBy("valid")
+        .parquet(target)
     )
     counts = obs.get
-    rows = [(r.rule_name, int(counts[f"r{i}"])) for i, r in enumerate(rules)] + [("valid", valid_rows)]
+    rows = [(r.rule_name, int(counts[f"r{i}"])) for i, r in enumerate(rules)] + [("valid", int(counts["valid"]))]
     return df.sparkSession.createDataFrame(rows, REASON_COUNT_SCHEMA)
+
+
+def valid_rows(spark, target: str) -> DataFrame:
+    """The valid table written by :func:`quarantine`."""
+    return spark.read.parquet(f"{target}/valid=true").drop("reasons")
+
+
+def quarantined_rows(spark, target: str) -> DataFrame:
+    """The quarantine table written by :func:`quarantine`, with reasons."""
+    return spark.read.parquet(f"{target}/valid=false")

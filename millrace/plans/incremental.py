@@ -134,9 +134,14 @@ def touched_dates(old_fact: DataFrame, new_fact: DataFrame, candidates: DataFram
 
 
 def write_aggregate_by_date(aggregate: DataFrame, path: str) -> None:
-    """Write daily aggregate rows partitioned by date, replacing only the dates present."""
+    """Write daily aggregate rows partitioned by date, replacing only the dates present.
+
+    Rows are rebalanced on the date first, so each date is written by few
+    tasks instead of every task writing a small file for every date.
+    """
     (
         aggregate.withColumn("date", F.col("date").cast("string"))
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -165,39 +170,37 @@ def read_aggregate_by_date(spark, path: str) -> DataFrame:
 
 
 def refresh_daily_revenue(
+    old_fact: DataFrame,
     transactions: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     new_day: dt.date,
     run_ts: dt.datetime,
     path: str,
+    staging: str,
 ) -> DataFrame:
     """Bring the date-partitioned daily aggregate at ``path`` from the state
-    before ``new_day`` to the state including it, rewriting only the sale
-    dates whose fact rows changed. Returns the dates rewritten.
+    of ``old_fact`` (the stored fact of the previous run) to the state
+    including ``new_day``, rewriting only the sale dates whose fact rows
+    changed. Returns the new fact, staged once under ``staging``.
 
     Candidate keys are those of transactions landed on ``new_day`` and of
     facts whose customer or product landed that day; only their rows are
     compared between the old and new fact.
     """
+    spark = old_fact.sparkSession
+    curate_fact(transactions, customers, products, run_ts).write.mode("overwrite").parquet(staging)
+    new_fact = spark.read.parquet(staging)
     day = F.lit(new_day)
-    before = [df.where(landing_date() < day) for df in (transactions, customers, products)]
-    old_fact = curate_fact(*before, run_ts)
-    new_fact = curate_fact(transactions, customers, products, run_ts)
     landed_today = [df.where(landing_date() == day) for df in (transactions, customers, products)]
-    cand = (
-        landed_today[0].select("transaction_id")
-        .unionByName(new_fact.join(landed_today[1].select("customer_id").distinct(), "customer_id", "left_semi")
-                     .select("transaction_id"))
-        .unionByName(new_fact.join(landed_today[2].select("product_id").distinct(), "product_id", "left_semi")
-                     .select("transaction_id"))
-        .unionByName(old_fact.join(landed_today[1].select("customer_id").distinct(), "customer_id", "left_semi")
-                     .select("transaction_id"))
-        .unionByName(old_fact.join(landed_today[2].select("product_id").distinct(), "product_id", "left_semi")
-                     .select("transaction_id"))
-    )
+    changed_customers = landed_today[1].select("customer_id").distinct()
+    changed_products = landed_today[2].select("product_id").distinct()
+    cand = landed_today[0].select("transaction_id")
+    for fact in (new_fact, old_fact):
+        cand = cand.unionByName(fact.join(changed_customers, "customer_id", "left_semi").select("transaction_id"))
+        cand = cand.unionByName(fact.join(changed_products, "product_id", "left_semi").select("transaction_id"))
     dates = touched_dates(old_fact, new_fact, cand, "transaction_id")
     # Sale dates are bounded by the calendar, so the date set is safe to broadcast.
     rewritten = new_fact.join(F.broadcast(dates), sale_date() == F.col("date"), "left_semi")
     replace_dates(curate_daily_revenue(rewritten, run_ts), dates, path)
-    return dates
+    return new_fact

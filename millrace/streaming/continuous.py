@@ -233,13 +233,15 @@ def route_stream(
     valid sink or, with its reasons, to the quarantine sink."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = q.filter_invalid(batch, rules)
+        # Two sinks read the same batch: keep it once instead of reading the source twice.
+        flagged = q.filter_invalid(batch, rules).persist()
         flagged.where(F.col("valid")).drop("valid", "reasons").write.mode("overwrite").parquet(
             _batch_path(valid_path, batch_id)
         )
         flagged.where(~F.col("valid")).drop("valid").withColumn(
             "_quarantined_ts", F.lit(run_ts).cast("timestamp")
         ).write.mode("overwrite").parquet(_batch_path(quarantine_path, batch_id))
+        flagged.unpersist()
 
     return (
         stream.writeStream.foreachBatch(write)

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL evaluated by DuckDB."""
+"""Comparison of Spark results with SQL statements of the same results run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Quality and reconciliation jobs agree with their reference SQL."""
+"""Quality and reconciliation jobs agree with SQL statements of their results."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Curation jobs agree with their reference SQL on the sf0.01 and odd tables."""
+"""Curation jobs agree with SQL statements of their results on the sf0.01 and odd tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Ingestion jobs checked against independent parsers and reference SQL."""
+"""Ingestion jobs checked against independent parsers and SQL statements of their results."""
 
 import csv
 import datetime as dt

@@ -224,3 +224,16 @@ def test_checksum_sees_null_positions_repeats_and_ignores_order(spark):
     d = spark.createDataFrame(list(reversed(rows)), "x INT, y STRING").repartition(5)
     assert one(rec.reconcile_checksum(c, d, ["x", "y"])).match
     assert not one(rec.reconcile_checksum(c, d.unionByName(d.limit(1)), ["x", "y"])).match
+
+
+def test_quarantine_writes_each_row_once_with_counts(spark, tmp_path):
+    from millrace.plans.gate import quarantine, quarantined_rows, valid_rows
+
+    df = spark.createDataFrame([(1, "web"), (None, "web"), (2, "fax"), (None, None), (3, "app")], "id BIGINT, ch STRING")
+    rules = [q.not_null("id"), q.matches("ch", "(web|app)$")]
+    target = str(tmp_path / "q")
+    counts = {r.reason: r.rows for r in quarantine(df, rules, T0, target).collect()}
+    assert counts == {"not_null_id": 2, "regex_ch": 2, "valid": 2}
+    assert sorted(r.id for r in valid_rows(spark, target).collect()) == [1, 3]
+    rejected = quarantined_rows(spark, target).collect()
+    assert len(rejected) == 3 and all(r.reasons for r in rejected)

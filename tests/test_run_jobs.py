@@ -1,4 +1,4 @@
-"""Daily-run jobs agree with their reference SQL."""
+"""Daily-run jobs agree with SQL statements of their results."""
 
 import pytest
 
