@@ -87,24 +87,31 @@ def load_batches(loads: DataFrame, key: str = "transaction_id", batch: str = "lo
     """Per warehouse load batch: rows, distinct keys, keys already appended by
     an earlier batch, amount totals and the load time span.
 
-    The earliest batch of each key comes from a per-key window; a key
-    appears in few batches, so every window partition is small.
+    Rows are first combined per key and batch (map-side), so a key holding
+    many rows reaches the shuffle as at most one row per batch; the earliest
+    batch of each key is an aggregate of those rows, joined back by key.
     """
-    from pyspark.sql import Window
-
-    first = F.min(col(batch)).over(Window.partitionBy(col(key)))
-    flagged = loads.withColumn("__first_batch", first)
-    return flagged.groupBy(col(batch).alias(batch)).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(col(key)).alias("distinct_transactions"),
-        F.count_distinct(F.when(F.col("__first_batch") < col(batch), col(key))).alias("reappended_transactions"),
-        F.sum("transaction_amount").cast("decimal(38,2)").alias("total_amount"),
-        F.count_if(col("transaction_amount").isNull()).alias("null_amounts"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    ).select(
-        batch, *[F.col(c).cast("long").alias(c) for c in ("rows", "distinct_transactions", "reappended_transactions")],
-        "total_amount", F.col("null_amounts").cast("long").alias("null_amounts"), "first_loaded_at", "last_loaded_at",
+    per_key_batch = loads.groupBy(col(key).alias("__key"), col(batch).alias("__batch")).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.sum("transaction_amount").alias("__amount"),
+        F.count_if(col("transaction_amount").isNull()).alias("__null_amounts"),
+        F.min("loaded_at").alias("__first_at"),
+        F.max("loaded_at").alias("__last_at"),
+    )
+    first = per_key_batch.groupBy("__key").agg(F.min("__batch").alias("__first_batch"))
+    flagged = per_key_batch.join(first, per_key_batch["__key"].eqNullSafe(first["__key"]), "left").drop(
+        first["__key"]
+    )
+    return flagged.groupBy(F.col("__batch").alias(batch)).agg(
+        F.sum("__rows").cast("long").alias("rows"),
+        F.count("__key").cast("long").alias("distinct_transactions"),
+        F.count_if(F.col("__key").isNotNull() & (F.col("__first_batch") < F.col("__batch")))
+        .cast("long")
+        .alias("reappended_transactions"),
+        F.sum("__amount").cast("decimal(38,2)").alias("total_amount"),
+        F.sum("__null_amounts").cast("long").alias("null_amounts"),
+        F.min("__first_at").alias("first_loaded_at"),
+        F.max("__last_at").alias("last_loaded_at"),
     )
 
 
