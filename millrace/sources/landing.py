@@ -71,18 +71,31 @@ def land_day(
 ) -> DataFrame:
     """Land every row of ``df`` under one landing day and return its manifest.
 
-    The day's folder is overwritten as a whole, so a rerun replaces it, an
-    empty rerun clears it, and other days are untouched. The record count is
-    observed during the write (no second pass); the byte count sums the sizes
-    of the files written. Failures raise; the manifest reports ``SUCCESS``.
+    The day is written with dynamic partition overwrite: new files are
+    staged and replace the day's folder only when the job commits, so a
+    failed run leaves the day as it was, a rerun replaces it, and other days
+    are untouched. An empty rerun commits nothing, so the day is then
+    cleared explicitly. The record count is observed during the write (no
+    second pass); the byte count sums the sizes of the files written.
+    Failures raise; the manifest reports ``SUCCESS``.
     """
     spark = df.sparkSession
     target = day_path(prefix, day)
-    data = df.drop(*[c for c in DAY_COLUMNS if c in df.columns])
+    stamped = df.drop(*[c for c in DAY_COLUMNS if c in df.columns]).withColumns(
+        {"year": F.lit(f"{day.year:04d}"), "month": F.lit(f"{day.month:02d}"), "day": F.lit(f"{day.day:02d}")}
+    )
     observed = Observation("landed")
-    data.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
+    (
+        stamped.observe(observed, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*DAY_COLUMNS)
+        .parquet(prefix)
+    )
     rows = int(observed.get["rows"])
-    size = written_bytes(spark, target)
+    if rows == 0:
+        df.drop(*[c for c in DAY_COLUMNS if c in df.columns]).limit(0).write.mode("overwrite").parquet(target)
+    size = written_bytes(spark, target) if rows else 0
     return spark.createDataFrame(
         [(source, target, rows, size, run_ts, "SUCCESS")], MANIFEST_SCHEMA
     )

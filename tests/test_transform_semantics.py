@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -189,3 +190,15 @@ def test_replace_dates_clears_a_date_left_without_rows(spark, tmp_path):
     replace_dates(moved, spark.createDataFrame([(d1,), (d2,)], "date DATE"), path)
     back = read_aggregate_by_date(spark, path).collect()
     assert [(r.date, r.daily_revenue) for r in back] == [(d2, Decimal("3.00"))]
+
+
+def test_failed_landing_leaves_the_day_as_it_was(spark, tmp_path):
+    prefix = str(tmp_path / "landing")
+    day = dt.date(2026, 3, 7)
+    landing.land_day(spark.createDataFrame([(1,), (2,)], "v INT"), prefix, day, "src", T0)
+    broken = spark.range(5).select(
+        F.when(F.col("id") < 4, F.col("id").cast("int")).otherwise(F.raise_error(F.lit("source failed"))).alias("v")
+    )
+    with pytest.raises(Exception):
+        landing.land_day(broken, prefix, day, "src", T0)
+    assert sorted(r.v for r in landing.read_landing(spark, prefix).collect()) == [1, 2]
