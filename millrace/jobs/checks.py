@@ -371,3 +371,47 @@ def channel_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = raw.rlike(q.anchored(CHANNEL_PATTERN))
     normalized = F.lower(F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", ""))
     return value_profile(_txn(spark, tables_dir), "channel", valid, normalized)
+
+
+CUSTOMER_CONTACT_QUALITY_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY customer_id
+      ORDER BY year DESC NULLS LAST, month DESC NULLS LAST, day DESC NULLS LAST, updated_at DESC NULLS LAST,
+               customer_name DESC NULLS LAST, email DESC NULLS LAST, region DESC NULLS LAST) AS rn
+    FROM customer_snapshots WHERE customer_id IS NOT NULL) AS v
+  WHERE rn = 1)
+SELECT region, count(*) AS customers,
+       count(*) FILTER (WHERE email IS NULL) AS missing_email,
+       count(*) FILTER (WHERE email IS NOT NULL
+                        AND NOT regexp_matches(email, '{EMAIL_PATTERN_UNICODE_CLASSES}')) AS malformed_email,
+       count(*) FILTER (WHERE email <> lower(email)) AS upper_case_email,
+       {_rate_sql("count(*) FILTER (WHERE email IS NOT NULL AND regexp_matches(email, '"
+                  + EMAIL_PATTERN_UNICODE_CLASSES + "'))", "count(*)", "0.0")} AS reachable_share
+FROM latest
+GROUP BY region
+"""
+
+
+def customer_contact_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region of the current customer dimension: customers, missing,
+    malformed and upper-case e-mails, and the share reachable by e-mail."""
+    from millrace.functions.columns import half_up_ratio
+    from millrace.plans.curate import latest_customers
+
+    latest = latest_customers(_customers(spark, tables_dir).where(F.col("customer_id").isNotNull()))
+    email = F.col("email")
+    shaped = F.coalesce(email.rlike(q.anchored(EMAIL_PATTERN)), F.lit(False))
+    counts = latest.groupBy("region").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(email.isNull()).alias("missing_email"),
+        F.count_if(email.isNotNull() & ~shaped).alias("malformed_email"),
+        F.count_if(email != F.lower(email)).alias("upper_case_email"),
+        F.count_if(shaped).alias("__reachable"),
+    )
+    return counts.select(
+        "region",
+        *[F.col(c).cast("long").alias(c) for c in ("customers", "missing_email", "malformed_email", "upper_case_email")],
+        half_up_ratio(F.col("__reachable"), F.col("customers"), empty=0.0).alias("reachable_share"),
+    )

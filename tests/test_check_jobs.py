@@ -20,6 +20,7 @@ CASES = [
     (k.validate_all_datasets, k.ALL_DATASET_SUMMARIES_SQL),
     (k.column_null_profile, k.TRANSACTION_NULL_PROFILE_SQL),
     (k.channel_value_profile, k.CHANNEL_PROFILE_SQL),
+    (k.customer_contact_quality, k.CUSTOMER_CONTACT_QUALITY_SQL),
     (r.warehouse_batch_summary, r.WAREHOUSE_BATCHES_SQL),
     (r.reconcile_counts, r.LANDING_WAREHOUSE_COUNTS_SQL),
     (r.reconcile_sums, r.LANDING_WAREHOUSE_AMOUNT_SUMS_SQL),
