@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,18 +149,22 @@ def write_aggregate_by_date(aggregate: DataFrame, path: str) -> None:
     )
 
 
-def replace_dates(aggregate: DataFrame, dates: DataFrame, path: str) -> None:
+def replace_dates(aggregate: DataFrame, dates: Sequence[dt.date], path: str) -> None:
     """Rewrite ``dates`` of a date-partitioned aggregate: dates with rows in
     ``aggregate`` are replaced, dates without rows are emptied.
 
-    Dynamic partition overwrite only touches dates that have rows, so a date
-    whose last fact moved to another day is overwritten with an empty result
-    on its own. Such dates are few and bounded by the calendar.
+    ``dates`` is a short list (bounded by the calendar). The dates actually
+    written are observed during the write, so no second pass is needed to
+    find dates whose last fact moved away; dynamic partition overwrite does
+    not touch those, so each is overwritten with an empty result on its own.
     """
-    write_aggregate_by_date(aggregate, path)
-    gone = dates.join(aggregate.select("date").distinct(), "date", "left_anti").collect()
+    if not dates:
+        return
+    observed = Observation("dates_written")
+    write_aggregate_by_date(aggregate.observe(observed, F.collect_set("date").alias("dates")), path)
+    written = set(observed.get["dates"] or [])
     empty = aggregate.limit(0).drop("date")
-    for (day,) in gone:
+    for day in sorted(set(dates) - written):
         empty.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
 
 
@@ -199,8 +203,9 @@ def refresh_daily_revenue(
     for fact in (new_fact, old_fact):
         cand = cand.unionByName(fact.join(changed_customers, "customer_id", "left_semi").select("transaction_id"))
         cand = cand.unionByName(fact.join(changed_products, "product_id", "left_semi").select("transaction_id"))
-    dates = touched_dates(old_fact, new_fact, cand, "transaction_id")
-    # Sale dates are bounded by the calendar, so the date set is safe to broadcast.
-    rewritten = new_fact.join(F.broadcast(dates), sale_date() == F.col("date"), "left_semi")
-    replace_dates(curate_daily_revenue(rewritten, run_ts), dates, path)
+    # Sale dates are bounded by the calendar: the touched set is a short list.
+    dates = [r.date for r in touched_dates(old_fact, new_fact, cand, "transaction_id").collect()]
+    if dates:
+        rewritten = new_fact.where(sale_date().isin(dates))
+        replace_dates(curate_daily_revenue(rewritten, run_ts), dates, path)
     return new_fact

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from millrace.functions.columns import col, landing_date, missing, present
 from millrace.operators import quality as q
@@ -88,6 +89,31 @@ def latest_version_updates(stream: DataFrame, key: str, order: Sequence[str]) ->
     return stream.groupBy(col(key).alias(key)).agg(F.max(packed).alias("__row"))
 
 
+def _base_root(table_path: str) -> str:
+    return f"{table_path}_base"
+
+
+def _latest_base(spark: SparkSession, table_path: str, limit: int | None) -> int | None:
+    """The last batch id covered by a compacted base at or before ``limit``, if any."""
+    try:
+        bases = spark.read.parquet(_base_root(table_path)).select("upto").distinct().collect()
+    except AnalysisException:
+        return None
+    return max((r.upto for r in bases if limit is None or r.upto <= limit), default=None)
+
+
+def compact_latest(
+    spark: SparkSession, table_path: str, key: str, order: Sequence[str], upto: int
+) -> None:
+    """Fold the newest base and the batches after it, up to ``upto``, into a
+    new base holding one row per key. Later reads scan that base plus newer
+    batches only; folders already folded are pruned, never deleted."""
+    # Read only bases before this one, so a replayed batch never reads the base it rewrites.
+    versions = versions_since_base(spark, table_path, upto, base_limit=upto - 1)
+    current = deduplicate_latest(versions, [key], order)
+    current.write.mode("overwrite").parquet(f"{_base_root(table_path)}/upto={upto:012d}")
+
+
 def maintain_latest(
     stream: DataFrame,
     key: str,
@@ -95,21 +121,27 @@ def maintain_latest(
     table_path: str,
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None] | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keep the latest version per key up to date as rows stream in.
 
     Each batch writes the changed keys to ``table_path/batch_id=N``
     (overwriting that batch's folder on replay); :func:`read_latest` folds
-    the batches into the current table. ``on_batch`` runs after the write
-    with the changed rows, for downstream maintenance.
+    the batches into the current table. Every ``compact_every`` batches the
+    versions are folded into a base of one row per key, so reads stay
+    proportional to the number of keys, not of versions. ``on_batch`` runs
+    after the write with the changed rows, for downstream maintenance.
     """
     columns = stream.columns
+    spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(col(key), *[F.col("__row").getField(c).alias(c) for c in columns if c != key])
         changed.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
         if on_batch is not None:
             on_batch(changed, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_latest(spark, table_path, key, order, batch_id)
 
     return (
         latest_version_updates(stream, key, order)
@@ -121,10 +153,35 @@ def maintain_latest(
     )
 
 
-def read_latest(spark: SparkSession, table_path: str, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The current latest-version table from the batches written so far."""
-    batches = spark.read.parquet(table_path).drop("batch_id")
-    return deduplicate_latest(batches, [key], order).select(*[col(c) for c in columns])
+def versions_since_base(
+    spark: SparkSession, table_path: str, upto: int | None = None, base_limit: int | None = None
+) -> DataFrame:
+    """The newest compacted base (covering at most ``upto``, or ``base_limit``
+    when given) plus every batch after it up to ``upto``.
+
+    The batch filter is on the partition column, so folded batches are not scanned.
+    """
+    batches = spark.read.parquet(table_path)
+    if upto is not None:
+        batches = batches.where(F.col("batch_id") <= upto)
+    base_id = _latest_base(spark, table_path, base_limit if base_limit is not None else upto)
+    if base_id is None:
+        return batches.drop("batch_id")
+    base = spark.read.parquet(f"{_base_root(table_path)}/upto={base_id:012d}")
+    return base.unionByName(batches.where(F.col("batch_id") > base_id).drop("batch_id"))
+
+
+def read_latest(
+    spark: SparkSession,
+    table_path: str,
+    key: str,
+    order: Sequence[str],
+    columns: Sequence[str] | None,
+    upto: int | None = None,
+) -> DataFrame:
+    """The current latest-version table from the base and batches written so far."""
+    latest = deduplicate_latest(versions_since_base(spark, table_path, upto), [key], order)
+    return latest if columns is None else latest.select(*[col(c) for c in columns])
 
 
 def maintain_daily_revenue(
@@ -136,6 +193,7 @@ def maintain_daily_revenue(
     aggregate_path: str,
     checkpoint: str,
     run_ts: dt.datetime,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Daily revenue kept current while transactions stream in.
 
@@ -148,31 +206,34 @@ def maintain_daily_revenue(
     spark = stream.sparkSession
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
-        versions = spark.read.parquet(latest_path)
         keys = changed.select(col("transaction_id").alias("__k")).distinct()
         # Touched dates: those of the new versions and of the versions they replace.
-        earlier = versions.where(F.col("batch_id") < batch_id).drop("batch_id")
+        earlier = versions_since_base(spark, latest_path, batch_id - 1) if batch_id > 0 else changed.limit(0)
         replaced = earlier.join(keys, earlier["transaction_id"].eqNullSafe(F.col("__k")), "left_semi")
-        dates = (
-            changed.select(F.to_date("transaction_date").alias("date"))
+        # Sale dates are bounded by the calendar: the touched set is a short list.
+        dates = [
+            r.date
+            for r in changed.select(F.to_date("transaction_date").alias("date"))
             .unionByName(replaced.select(F.to_date("transaction_date").alias("date")))
             .distinct()
-        )
+            .collect()
+        ]
+        if not dates:
+            return
         # Only keys with some version on a touched date can hold a current fact
         # row there, so the latest-version shuffle is limited to them.
-        # Sale dates are bounded by the calendar, so the touched set is safe to broadcast.
-        all_versions = versions.drop("batch_id")
-        on_dates = all_versions.join(F.broadcast(dates), F.to_date("transaction_date") == F.col("date"), "left_semi")
+        all_versions = versions_since_base(spark, latest_path, batch_id)
+        on_dates = all_versions.where(F.to_date("transaction_date").isin(dates))
         cand = on_dates.select(col("transaction_id").alias("__c")).distinct()
         latest = deduplicate_latest(
             all_versions.join(cand, all_versions["transaction_id"].eqNullSafe(F.col("__c")), "left_semi"),
             ["transaction_id"], order,
         )
         fact = curate_fact(latest, customers, products, run_ts)
-        touched = fact.join(F.broadcast(dates), F.to_date("transaction_date") == F.col("date"), "left_semi")
+        touched = fact.where(F.to_date("transaction_date").isin(dates))
         replace_dates(curate_daily_revenue(touched, run_ts), dates, aggregate_path)
 
-    return maintain_latest(stream, "transaction_id", order, latest_path, checkpoint, refresh)
+    return maintain_latest(stream, "transaction_id", order, latest_path, checkpoint, refresh, compact_every)
 
 
 def read_daily_revenue(spark: SparkSession, aggregate_path: str) -> DataFrame:

@@ -187,7 +187,7 @@ def test_replace_dates_clears_a_date_left_without_rows(spark, tmp_path):
     schema = "date DATE, region STRING, daily_revenue DECIMAL(38,2)"
     write_aggregate_by_date(spark.createDataFrame([(d1, "EU", Decimal("1")), (d2, "EU", Decimal("2"))], schema), path)
     moved = spark.createDataFrame([(d2, "EU", Decimal("3"))], schema)
-    replace_dates(moved, spark.createDataFrame([(d1,), (d2,)], "date DATE"), path)
+    replace_dates(moved, [d1, d2], path)
     back = read_aggregate_by_date(spark, path).collect()
     assert [(r.date, r.daily_revenue) for r in back] == [(d2, Decimal("3.00"))]
 
@@ -202,3 +202,23 @@ def test_failed_landing_leaves_the_day_as_it_was(spark, tmp_path):
     with pytest.raises(Exception):
         landing.land_day(broken, prefix, day, "src", T0)
     assert sorted(r.v for r in landing.read_landing(spark, prefix).collect()) == [1, 2]
+
+
+def test_streamed_latest_versions_survive_compaction(spark, tmp_path):
+    from millrace.streaming import continuous as s
+
+    rows = [(k % 7, k, f"v{k}") for k in range(60)] + [(None, 100, "n1"), (None, 5, "n2")]
+    src = tmp_path / "src"
+    for i in range(0, len(rows), 8):
+        spark.createDataFrame(rows[i:i + 8], "k INT, v INT, tag STRING").coalesce(1).write.parquet(str(src / f"p{i}"))
+    schema = "k INT, v INT, tag STRING"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src / "*"))
+    table, ckpt = str(tmp_path / "latest"), str(tmp_path / "ckpt")
+    s.run_with_restart(lambda: s.maintain_latest(stream, "k", ["v", "tag"], table, ckpt, compact_every=2))
+    got = sorted(s.read_latest(spark, table, "k", ["v", "tag"], ["k", "v", "tag"]).collect(), key=repr)
+    best = {}
+    for k, v, t in rows:
+        if k not in best or (v, t) > best[k]:
+            best[k] = (v, t)
+    assert got == sorted([(k, v, t) for k, (v, t) in best.items()], key=repr)
+    assert s._latest_base(spark, table, None) is not None
