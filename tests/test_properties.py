@@ -49,3 +49,35 @@ def test_exact_duplicate_removal_is_idempotent(spark, data):
     once = cleansing.drop_exact_duplicates(df)
     twice = cleansing.drop_exact_duplicates(once)
     assert once.count() == len(set(data)) == twice.count()
+
+
+fields = st.text(alphabet=['a', 'b', ' ', ',', '"', '\n', '\t', 'N', 'A', 'é'], max_size=6) | st.sampled_from(
+    ["NA", "null", "", "None", "x,y"]
+)
+csv_rows = st.lists(st.tuples(fields, fields, fields), min_size=0, max_size=6)
+
+
+@settings(max_examples=8, deadline=None)
+@given(csv_rows, st.sampled_from(["\n", "\r\n"]), st.booleans())
+def test_csv_text_parser_agrees_with_python_csv(spark, rows, line_end, quote_all):
+    import csv
+    import io
+
+    from millrace.sources.csv_text import MISSING_TOKENS, parse_records
+
+    buffer = io.StringIO(newline="")
+    writer = csv.writer(buffer, lineterminator=line_end, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL)
+    writer.writerow(["c", "a", "b"])
+    # Rows whose fields are all empty would be written as an empty line, which a CSV reader skips.
+    rows = [r for r in rows if any(r) or quote_all]
+    writer.writerows(rows)
+    content = buffer.getvalue()
+    files = spark.createDataFrame([(1, content)], "file_id BIGINT, content STRING")
+    got = [(r.record_no, r.a, r.b, r.c) for r in parse_records(files, ["a", "b", "c"]).orderBy("record_no").collect()]
+    parsed = [r for r in csv.reader(io.StringIO(content, newline="")) if r][1:]
+
+    def value(v):
+        return None if v in MISSING_TOKENS else v
+
+    want = [(i, value(r[1]), value(r[2]), value(r[0])) for i, r in enumerate(parsed, 1)]
+    assert got == want
