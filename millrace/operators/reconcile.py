@@ -1,10 +1,11 @@
 """Source-to-target reconciliation: row counts, column sums, checksums and
 per-key or per-day comparisons.
 
-Every comparison measures each side in one aggregation and combines the
-sides by ``union`` plus ``groupBy`` on the comparison key, so there is no
-join between the two tables: a side is a handful of partial aggregates by
-the time it reaches the shuffle. Sums are exact: integers are summed as
+Source-to-target comparisons measure each side in one aggregation and
+combine the sides by ``union`` plus ``groupBy`` on the comparison key, so
+the two tables are never joined: a side is a handful of partial aggregates
+by the time it reaches the shuffle. Coverage reports join the fact to the
+distinct dimension keys only. Sums are exact: integers are summed as
 DECIMAL(38,0), decimals widen, and floating columns skip NaN.
 """
 

@@ -14,6 +14,9 @@ No rows are dropped for lateness: the latest-version state keeps every key
 (state size grows with the number of keys, so use the RocksDB state store
 provider at scale), and aggregates are recomputed for the dates a batch
 touches rather than updated in place, which retracts superseded versions.
+The per-batch version folders are compacted every few batches into a base
+of one row per key, so reading the current versions stays proportional to
+the number of keys.
 """
 
 from __future__ import annotations
