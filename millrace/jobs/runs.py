@@ -124,7 +124,8 @@ def load_warehouses(spark: SparkSession, tables_dir: str) -> DataFrame:
         return daily.skipped_loads(spark, tables, WAREHOUSE_TARGETS)
     targets = {t: {"url": f"jdbc:derby:memory:{t}_{uuid.uuid4().hex};create=true"} for t in WAREHOUSE_TARGETS}
     return daily.load_warehouses(
-        {daily.FACT_TABLE: report["fact"], daily.AGGREGATE_TABLE: report["aggregate"]}, targets, f"{base}/ledger"
+        {daily.FACT_TABLE: report["fact"], daily.AGGREGATE_TABLE: report["aggregate"]}, targets, f"{base}/ledger",
+        RUN_TS, daily.AUDIT_COLUMNS,
     )
 
 
