@@ -33,25 +33,19 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate data.
 
-    Read from ``spark.checkpoint.dir``. A local session without the setting
-    gets a fresh temporary folder, set as its checkpoint directory; a
-    cluster session without it is refused, since executor-local folders do
-    not survive executor loss.
+    Read from ``spark.checkpoint.dir``, or else the checkpoint directory set on
+    the context. A local session without either gets a fresh temporary folder,
+    set as its checkpoint directory; a cluster session without one is refused,
+    since executor-local folders do not survive executor loss.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-    key = spark.sparkContext.applicationId
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="millrace-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
-    return _LOCAL_ROOTS[key]
-
-
-_LOCAL_ROOTS: dict[str, str] = {}
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
