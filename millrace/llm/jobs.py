@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.context import table
-from millrace.llm import mixing, near_duplicates, sharding, url_reputation
+from millrace.llm import mixing, near_duplicates, repeated_text, sharding, url_reputation
 from millrace.llm.url_reputation import Rule
 
 # A shard's limit in bytes of text: one file that a training host reads at once.
@@ -56,3 +56,10 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of every document: 3-word shingles, 3 bits apart at most."""
     return near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"), words=3, k=3)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without its repeated 200-byte strings, as a digest."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = repeated_text.remove_repeats(docs)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
