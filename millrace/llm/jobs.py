@@ -6,11 +6,14 @@ Each job is a function ``(spark, tables_dir) -> DataFrame`` over the tables
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs.context import table
-from millrace.llm import mixing, near_duplicates, repeated_text, sharding, url_reputation
+from millrace.llm import mixing, near_duplicates, packing, quality, repeated_text, sharding, toxicity, url_reputation
+from millrace.llm.token_ids import read_tokenizer
 from millrace.llm.url_reputation import Rule
 
 # A shard's limit in bytes of text: one file that a training host reads at once.
@@ -20,6 +23,9 @@ SHARD_BYTES = 64 << 20
 SOURCE_WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 
+# Length of a training sequence in token ids.
+SEQUENCE_IDS = 4096
+
 URL_RULES = (
     Rule("org", "/", "allow"),
     Rule("example.org", "/es/", "block"),
@@ -29,6 +35,11 @@ URL_RULES = (
 )
 
 
+def tokenizer_path() -> str:
+    """The tokenizer of the training corpus, in the folder TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard of every document: ``doc_id``, ``n_bytes`` and ``shard``."""
     sizes = table(spark, tables_dir, "documents").select(
@@ -63,3 +74,25 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = repeated_text.remove_repeats(docs)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 4096 ids, each ended by id 1."""
+    return packing.pack_documents(
+        table(spark, tables_dir, "documents"), read_tokenizer(tokenizer_path()), end_id=1, capacity=SEQUENCE_IDS
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics and quality verdict of every document."""
+    return quality.judge_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by a machine that never saw the held-out fifth."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    machine = toxicity.train(docs, labels.where(~toxicity.held_out(F.col("doc_id"))))
+    return toxicity.score_texts(docs.select("doc_id", "text"), machine).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
