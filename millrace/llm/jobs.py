@@ -11,8 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.context import table
-from millrace.llm import mixing, near_duplicates, packing, quality, repeated_text, sharding, toxicity, url_reputation
+from millrace.jobs.context import table, work_folder
+from millrace.llm import (
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_text,
+    sharding,
+    token_output,
+    toxicity,
+    url_reputation,
+    vector_search,
+)
 from millrace.llm.token_ids import read_tokenizer
 from millrace.llm.url_reputation import Rule
 
@@ -50,8 +61,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copies of every document that bring its source to the source's target words."""
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    return mixing.mix_sources(docs, SOURCE_WEIGHTS, MOST_COPIES).drop("text", "source")
+    return mixing.mix_sources(table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, MOST_COPIES)
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +106,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written to compressed token files, and what the files hold."""
+    folder = work_folder(spark, "token-files")
+    docs = table(spark, tables_dir, "documents")
+    token_output.write_tokens(docs, read_tokenizer(tokenizer_path()), end_id=2, folder=folder)
+    return token_output.read_tokens(spark, folder)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import number_within, same_keys, stored, word_count
@@ -105,18 +105,16 @@ def round_copies(classes: pd.DataFrame, most: int) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], most: int = 3) -> DataFrame:
-    """All rows of ``docs`` with the copies that the mix takes of them.
-
-    Adds ``size`` (words), ``source_size``, ``target`` (words the row's source
-    should give), ``copies`` (0 to ``most``) and ``taken`` (copies times size);
-    columns of these names in ``docs`` are replaced. NULL texts have size 0, and
-    documents without words are taken once. Equal rows may get different copies.
-    The same rows always give the same result. ``docs`` is read several times
-    and should be a stored table with the columns doc_id, text and source.
+    """How many copies of every row of ``docs`` the mix takes.
+
+    ``docs`` holds doc_id, text and source; other columns are not read. Returns
+    ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (words
+    that the row's source should give), ``copies`` (0 to ``most``) and ``taken``
+    (copies times size). NULL texts have size 0, and documents without words are
+    taken once. Rows that are equal in these columns may get different copies.
+    The same rows always give the same result.
     """
-    new = ["size", "source_size", "target", "copies", "taken", "source_no"]
-    kept = docs.drop(*new)
-    sized = kept.withColumn("size", word_count(F.col("text")))
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     counts = stored(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("docs")), "source-sizes")
     per_source = counts.select("source", (F.col("size") * F.col("docs")).alias("size"))
     sources = source_targets(per_source, weights, most)
@@ -137,6 +135,18 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], most: int = 3) -> Dat
     each = F.floor(plan["copies"] / plan["docs"])
     copies = (each + (F.col("_rank") < plan["copies"] % plan["docs"]).cast("int")).cast("int")
     return ranked.join(plan, same_keys(ranked, plan, ["source", "size"])).select(
-        *(ranked[c] for c in kept.columns), ranked["size"], "source_size", "target",
+        "doc_id", ranked["source"], ranked["size"], "source_size", "target",
         copies.alias("copies"), (copies * ranked["size"]).cast("long").alias("taken"),
     )
+
+
+def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The mixed corpus: every row of ``docs`` as often as ``mix`` takes it."""
+    keys = ["doc_id", "source", "size"]
+    lists = mix.groupBy(*keys).agg(F.collect_list("copies").alias("_copies"))
+    sized = docs.withColumn("size", word_count(F.col("text")))
+    joined = sized.join(lists, same_keys(sized, lists, keys)).select(*(sized[c] for c in sized.columns), "_copies")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(1)))
+    taken = joined.withColumn("_place", F.when(F.size("_copies") > 1, place).otherwise(1))
+    copies = F.element_at("_copies", F.col("_place"))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns)

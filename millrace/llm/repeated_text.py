@@ -233,12 +233,13 @@ def repeated_ranges(suffixes: DataFrame) -> DataFrame:
     return spread.mapInArrow(run, "text_key long, start int, stop int")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """All rows of ``docs`` with ``kept``: the text's bytes without those covered
     by a string of LENGTH bytes that also starts anywhere else.
 
     Both places may lie in one text and may overlap; matches never cross texts
-    and are judged on the input. Adds ``n_bytes``, ``n_removed`` and ``n_spans``
+    and are judged on the input. With ``as_text``, ``kept`` is a string without
+    the characters that a cut has left incomplete. Adds ``n_bytes``, ``n_removed`` and ``n_spans``
     (maximal removed runs). NULL texts count as empty. Columns of these names in
     ``docs`` are replaced. ``docs`` is read three times and should be a stored
     table.
@@ -258,14 +259,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 out.append(_without(text, ranges.values))
             kept, removed, spans = zip(*out)
             sizes = pc.binary_length(texts).cast(pa.int64())
-            arrays = [*(rows.column(c) for c in columns), pa.array(kept, pa.binary()), sizes]
+            rest = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+            arrays = [*(rows.column(c) for c in columns), rest, sizes]
             yield pa.RecordBatch.from_arrays(
                 [*arrays, pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], [*columns, *new[:4]]
             )
 
     fields = ", ".join(f"`{c}` {keyed.schema[c].dataType.simpleString()}" for c in columns)
     joined = keyed.join(lists, "text_key", "left").select(*columns, "ranges")
-    return joined.mapInArrow(cut, f"{fields}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return joined.mapInArrow(cut, f"{fields}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
 
 
 def _without(text: np.ndarray, ranges: pa.StructArray | None) -> tuple[bytes, int, int]:

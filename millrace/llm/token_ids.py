@@ -25,6 +25,10 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+# How the vocabulary marks the last id of a word.
+WORD_END = "</w>"
+
+
 class Ids(NamedTuple):
     """Ids of several texts: text ``i`` has ``ids[starts[i]:starts[i + 1]]``."""
 
@@ -41,12 +45,32 @@ def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        names = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(names.values(), default=0) + 1, bool)
+        self.closing[[i for name, i in names.items() if name.endswith(WORD_END)]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def _ids_of(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of every word. Words of letters only give one closing id each, so
+        many can share a call; others, and any call that does not, go one by one."""
+        found: dict[str, np.ndarray] = {}
+        plain = [w for w in words if w.isalpha() and w.lower().isalpha()]
+        groups = [plain[i : i + 200] for i in range(0, len(plain), 200)]
+        joined = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, encoded in zip(groups, joined):
+            ids = np.array(encoded.ids, np.uint32)
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) == len(group) and ends[-1] == len(ids):
+                found.update(zip(group, np.split(ids, ends[:-1])))
+        rest = [w for w in words if w not in found]
+        single = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        found.update((w, np.array(e.ids, np.uint32)) for w, e in zip(rest, single))
+        return [found[w] for w in words]
+
     def encode(self, texts: pa.Array, end_id: int) -> Ids:
         """Ids of every text, followed by ``end_id``."""
         words = split_words(texts)
@@ -56,11 +80,11 @@ class WordTokenizer:
             self._forget()
             new = names
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = self._ids_of(new)
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             ends = self.starts[-1] + np.cumsum([len(i) for i in found])
             self.starts = np.concatenate((self.starts, ends))
-            self.ids = np.concatenate((self.ids, *(np.array(i, np.uint32) for i in found)))
+            self.ids = np.concatenate((self.ids, *found))
         places = np.fromiter((self.places[w] for w in names), np.int64, len(names))
         starts, sizes = self.starts[places][words.codes], np.diff(self.starts)[places][words.codes]
         ids = self.ids[gather(starts, sizes)]

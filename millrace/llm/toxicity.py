@@ -33,6 +33,9 @@ LANDMARKS = 256
 SPAN = 6
 DECAY = 0.5
 
+# Least log-odds, by a cautious estimate, of a word in toxic texts.
+CLEAR_ODDS = 1.0
+
 START, END, OTHER = 27, 28, 29
 LOOKALIKE = dict(zip("013457", "oieast"))
 
@@ -158,7 +161,7 @@ def train_words(names: list[str], toxic: np.ndarray, weight: np.ndarray) -> tupl
     values, vectors = np.linalg.eigh(table.T @ table)
     root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
     kernel = np.concatenate([lookup(words.slice(i, 500), table) for i in range(0, len(words), 500)])
-    found = _newton(kernel @ root, toxic.astype(float), weight, 1.0, hinge=True)
+    found = _newton(kernel @ root, toxic.astype(float), weight, 0.05, hinge=True)
     return (table @ (root @ found[:-1])).astype(np.float32), float(found[-1])
 
 
@@ -179,6 +182,11 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counted.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
 
 
+def _with_insertions(word: str, weight: float) -> list[tuple[str, float]]:
+    """The word with a foreign letter at each inner place, as lighter examples."""
+    return [(f"{word[:i]}x{word[i:]}", weight / 4 / len(word)) for i in range(1, len(word))]
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Machine:
     """Fit on at most TRAINING_TEXTS of the labelled texts (``toxic`` 0 or 1).
 
@@ -195,13 +203,16 @@ def train(docs: DataFrame, labels: DataFrame) -> Machine:
     odds = F.log((F.col("bad") + 0.5) / shares[1]) - F.log((F.col("good") + 0.5) / shares[0])
     caution = 2 * F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
     rated = counts.withColumn("odds", odds - caution)
-    bad = rated.where("bad > 2 and odds > 0").orderBy(F.desc("odds"), "word").limit(TRAINING_WORDS // 10).collect()
+    bad = rated.where(F.col("odds") > CLEAR_ODDS).where("bad > 2").orderBy(F.desc("odds"), "word").limit(TRAINING_WORDS // 10).collect()
     common = rated.where("good > 0 and odds <= 0").orderBy(F.desc("good"), "word").limit(TRAINING_WORDS // 2).collect()
     rare = rated.where("good > 0 and odds <= 0").orderBy(F.xxhash64("word"), "word").limit(TRAINING_WORDS // 2).collect()
     good = list({r.word: r for r in [*common[: LANDMARKS // 2], *rare, *common]}.values())
-    toxic = np.arange(len(bad) + len(good)) < len(bad)
-    weight = np.where(toxic, len(good) / max(1, len(bad)) / 4, 1.0)
-    weights, offset = train_words([r.word for r in [*bad, *good]], toxic, weight)
+    names = [(r.word, r.bad) for r in bad] + [v for r in bad for v in _with_insertions(r.word, r.bad)]
+    toxic = np.arange(len(names) + len(good)) < len(names)
+    weight = np.r_[[w for _, w in names], np.log1p([r.good for r in good])]
+    if toxic.any():
+        weight[toxic] *= weight[~toxic].sum() / weight[toxic].sum() / 4
+    weights, offset = train_words([*(n for n, _ in names), *(r.word for r in good)], toxic, weight)
 
     def pooled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in text_slices(batches):
