@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -29,6 +29,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
             yield batch.slice(start, stop - start), texts.slice(start, stop - start)
             start = stop
+        del batch, texts
+        pa.default_memory_pool().release_unused()  # else a worker keeps its largest batch for good
 
 
 class Words(NamedTuple):
