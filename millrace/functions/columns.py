@@ -78,10 +78,6 @@ def descending_nulls_lowest(names: Iterable[str]) -> list[Column]:
     return [col(n).desc_nulls_last() for n in names]
 
 
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*[col(n) for n in names])
-
-
 def landing_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
     """The landing day as a DATE, from integer partition columns."""
     return F.make_date(col(year), col(month), col(day))

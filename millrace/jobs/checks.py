@@ -362,6 +362,27 @@ GROUP BY channel
 """
 
 
+CHANNEL_SPELLINGS_SQL = r"""
+SELECT channel AS raw_channel,
+       CASE WHEN lower(trim(channel, ' ' || chr(9))) IN ('web', 'store', 'app', 'phone')
+            THEN lower(trim(channel, ' ' || chr(9))) END AS channel,
+       count(*) AS rows
+FROM txn_landing GROUP BY ALL
+"""
+
+
+def normalize_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales channel that each raw spelling stands for (NULL if none), with
+    its rows. Case and surrounding spaces and tabs do not matter."""
+    name = F.lower(F.regexp_replace("channel", r"\A[ \t]+|[ \t]+\z", ""))
+    counts = _txn(spark, tables_dir).groupBy("channel").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select(
+        F.col("channel").alias("raw_channel"),
+        F.when(name.isin("web", "store", "app", "phone"), name).alias("channel"),
+        "rows",
+    )
+
+
 def channel_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw sales-channel spelling: rows, whether it passes the channel
     rule as landed, and its normalized form (padding stripped, lower case)."""

@@ -13,4 +13,4 @@ def conform_crm_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension rows from every successful CRM API response, one per
     customer and request day, in the shape of the customer landing."""
     payloads = table(spark, tables_dir, "api_payloads")
-    return conform_customers(api.customer_records(payloads, keep=("request_id", "requested_at")))
+    return conform_customers(api.customer_records(payloads, keep=("request_id", "requested_at"), open_envelopes=True))

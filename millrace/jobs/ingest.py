@@ -100,6 +100,18 @@ def api_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api.outcome_report(_payloads(spark, tables_dir))
 
 
+def flatten_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API responses that hold one customer object, with nested fields as
+    top-level columns named with dots; other bodies give NULL fields."""
+    schema = (
+        "customer_id STRING, customer_name STRING, email STRING, region STRING, "
+        "address STRUCT<city: STRING, postal_code: STRING, geo: STRUCT<lat: DOUBLE, lon: DOUBLE>>, "
+        "tags ARRAY<STRING>, updated_at STRING"
+    )
+    payloads = _payloads(spark, tables_dir).select("request_id", "status_code", "body")
+    return api.flatten_json(payloads, "body", T.StructType.fromDDL(schema))
+
+
 def ingest_customers_api(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the customer records of successful API responses; one manifest row per request."""
     from millrace.plans.ingest import land_api_responses

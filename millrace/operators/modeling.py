@@ -125,17 +125,15 @@ def daily_aggregates(fact: DataFrame, run_ts: dt.datetime | None = None) -> Data
     return out.withColumn("_processed_ts", audit_timestamp(run_ts))
 
 
-def approx_daily_unique_customers(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Daily groups with an exact transaction count and a HyperLogLog++
-    estimate of distinct customers.
-
-    With ``relative_sd = 0.01`` the sketch keeps 2^14 registers per group and
-    is exact for small counts (linear counting), so empty groups give 0. The
-    sketch is a fixed-size partial aggregate: no per-group key set ever
-    travels through the shuffle, which is why this is the variant for very
-    large facts.
+def approx_daily_unique_customers(fact: DataFrame, size_bits: int = 12) -> DataFrame:
+    """Daily groups with an exact transaction count and a HyperLogLog estimate
+    of distinct customers.
+
+    A sketch of 2^12 registers errs by about 1.6%. It starts as a short list
+    and only grows with its group, so small groups stay small in the shuffle,
+    and no group's set of keys ever travels. Groups without customers give 0.
     """
     return fact.groupBy(sale_date().alias("date"), col("region"), col("category")).agg(
         F.count("transaction_id").cast("long").alias("transaction_count"),
-        F.approx_count_distinct("customer_id", relative_sd).cast("long").alias("approx_unique_customers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", size_bits)), F.lit(0)).cast("long").alias("approx_unique_customers"),
     )

@@ -11,6 +11,7 @@ the result rows (one per rule) ever reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -108,10 +109,25 @@ def custom(name: str, predicate: str | Column, severity: str = "ERROR", label: s
     return Rule("custom", None, {"name": name, "predicate": predicate}, severity, label)
 
 
+def unicode_words(pattern: str) -> str:
+    """Spell ``\\w`` out as letters, digits and underscore of any script; Java's own
+    Unicode class also takes combining marks and connecting punctuation."""
+    out, in_class = [], False
+    for part in re.findall(r"\\.|.", pattern, re.DOTALL):
+        if part == "\\w":
+            part = r"\p{L}\p{N}_" if in_class else r"[\p{L}\p{N}_]"
+        elif part == "[" and not in_class:
+            in_class = True
+        elif part == "]":
+            in_class = False
+        out.append(part)
+    return "".join(out)
+
+
 def anchored(pattern: str) -> str:
     """Match from the first character only, with Unicode ``\\w`` and a ``$``
     that also matches before one final ``\\n`` (and no other line break)."""
-    return f"(?Ud)\\A(?:{pattern})"
+    return f"(?Ud)\\A(?:{unicode_words(pattern)})"
 
 
 def _predicate(p: str | Column) -> Column:

@@ -52,7 +52,7 @@ def sums_match(s: Column, t: Column, tolerance: float) -> Column:
     (mixing decimal scales in one comparison can lose the smaller side).
     A zero source matches only a zero target.
     """
-    frac = Fraction(str(tolerance)).limit_denominator(10**9)
+    frac = Fraction(str(tolerance))
     lhs = F.abs(s - t) * F.lit(frac.denominator)
     rhs = F.abs(s) * F.lit(frac.numerator)
     return F.when(s == 0, t == 0).otherwise(lhs < rhs)
@@ -73,13 +73,18 @@ def difference_pct(s: Column, t: Column, scale: int | None) -> Column:
     return F.when((s == 0) & (t == 0), F.lit(0.0)).when(s == 0, F.lit(None)).otherwise(pct).cast("double")
 
 
-def _side_measures(df: DataFrame, side: str, columns: Sequence[str]) -> DataFrame:
-    sums = [exact_sum(df, c).cast(_sum_type(df, c)).alias(f"__sum_{i}") for i, c in enumerate(columns)]
+def _side_measures(df: DataFrame, side: str, columns: Sequence[str], scales: Sequence[int | None]) -> DataFrame:
+    sums = [exact_sum(df, c).cast(_sum_type(s)).alias(f"__sum_{i}") for i, (c, s) in enumerate(zip(columns, scales))]
     return df.agg(F.count(F.lit(1)).alias("__count"), *sums).withColumn(_SIDE, F.lit(side))
 
 
-def _sum_type(df: DataFrame, name: str) -> T.DataType:
-    scale = _scale(df, name)
+def _common_scale(source: DataFrame, target: DataFrame, name: str) -> int | None:
+    """The wider scale of both sides' sums, None if either is floating."""
+    scales = (_scale(source, name), _scale(target, name))
+    return None if None in scales else max(scales)
+
+
+def _sum_type(scale: int | None) -> T.DataType:
     return T.DoubleType() if scale is None else T.DecimalType(38, scale)
 
 
@@ -88,11 +93,10 @@ def _pick(side: str, name: str) -> Column:
 
 
 def _paired(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with both sides' counts and exact sums (no join between sides)."""
-    for c in columns:
-        if _scale(source, c) != _scale(target, c):
-            target = target.withColumn(c, col(c).cast(source.schema[c].dataType))
-    both = _side_measures(source, "s", columns).unionByName(_side_measures(target, "t", columns))
+    """One row with both sides' counts and exact sums (no join between sides).
+    Each side is summed in its own type; the sums then take the wider scale."""
+    scales = [_common_scale(source, target, c) for c in columns]
+    both = _side_measures(source, "s", columns, scales).unionByName(_side_measures(target, "t", columns, scales))
     picks = [_pick("s", "__count").alias("source_count"), _pick("t", "__count").alias("target_count")]
     for i, _ in enumerate(columns):
         picks += [
@@ -162,7 +166,7 @@ def reconcile(
                 null["difference"].alias("difference"),
                 s.cast("double").alias("source_sum"),
                 t.cast("double").alias("target_sum"),
-                difference_pct(s, t, _scale(source, c)).alias("difference_pct"),
+                difference_pct(s, t, _common_scale(source, target, c)).alias("difference_pct"),
                 sum_matches[i].alias("match"),
                 verdict,
             )
@@ -249,8 +253,14 @@ def reconcile_checksum(source: DataFrame, target: DataFrame, columns: Sequence[s
     """Compare the multisets of projected rows by checksum, one scan per side.
 
     Row order and partitioning never change a checksum; a changed, missing or
-    repeated row changes it except with probability about 2^-60.
+    repeated row changes it except with probability about 2^-60. Numbers whose
+    types differ between the sides are compared at the wider scale.
     """
+    for c in columns:
+        if source.schema[c].dataType != target.schema[c].dataType and isinstance(source.schema[c].dataType, T.NumericType):
+            common = _sum_type(_common_scale(source, target, c))
+            source, target = (df.withColumn(c, col(c).cast(common)) for df in (source, target))
+
     def side(df: DataFrame, tag: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("__rows"), checksum(df, columns).alias("__sum")).withColumn(
             _SIDE, F.lit(tag)

@@ -188,15 +188,15 @@ def refresh_daily_revenue(
     including ``new_day``, rewriting only the sale dates whose fact rows
     changed. Returns the new fact, staged once under ``staging``.
 
-    Candidate keys are those of transactions landed on ``new_day`` and of
-    facts whose customer or product landed that day; only their rows are
+    Candidate keys are those of transactions landed on ``new_day`` or later and
+    of facts whose customer or product landed since then; only their rows are
     compared between the old and new fact.
     """
     spark = old_fact.sparkSession
     curate_fact(transactions, customers, products, run_ts).write.mode("overwrite").parquet(staging)
     new_fact = spark.read.parquet(staging)
     day = F.lit(new_day)
-    landed_today = [df.where(landing_date() == day) for df in (transactions, customers, products)]
+    landed_today = [df.where(landing_date() >= day) for df in (transactions, customers, products)]
     changed_customers = landed_today[1].select("customer_id").distinct()
     changed_products = landed_today[2].select("product_id").distinct()
     cand = landed_today[0].select("transaction_id")

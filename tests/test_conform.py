@@ -21,7 +21,7 @@ def test_conform_crm_customers(spark, data_root, scale):
         duckdb.sql(f"SELECT request_id, requested_at FROM read_parquet('{tables}/api_payloads.parquet')").fetchall()
     )
     best = {}
-    for rid, element, cid, name, email, region, _, _, updated in expected_customers(tables):
+    for rid, element, cid, name, email, region, _, _, updated in expected_customers(tables, open_envelopes=True):
         if cid is None:
             continue
         day = requested[rid].date()

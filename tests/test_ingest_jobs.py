@@ -139,12 +139,14 @@ def _num(obj, key):
     return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
 
 
-def expected_customers(tables):
+def expected_customers(tables, open_envelopes=False):
     out = []
     for rid, status, body in _payload_rows(tables):
         value = _body(status, body)
         if value is None:
             continue
+        if open_envelopes and isinstance(value, dict) and isinstance(value.get("data"), list):
+            value = value["data"]
         for i, e in enumerate(value if isinstance(value, list) else [value]):
             e = e if isinstance(e, dict) else {}
             cid = e.get("customer_id")
