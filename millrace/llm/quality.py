@@ -100,6 +100,9 @@ def _fit(statistics: DataFrame, labels: DataFrame) -> Trees:
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
         .select(*COUNTS, *MORE_COUNTS, "quality").toPandas()
     )
+    if sample.empty:
+        none = np.zeros(0, int)
+        return Trees(none, none, none, none, none, none, 0, 10.0)
     rows = features(sample[[*COUNTS, *MORE_COUNTS]].to_numpy().T)
     return fit_trees(rows, sample["quality"].to_numpy(np.float64), list(FEATURES.values()))
 

@@ -116,44 +116,56 @@ def _passes(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(3)] >> (np.uint8(7) - (bit & np.uint64(7)).astype(np.uint8))) & 1 > 0
 
 
-SUFFIX_FIELDS = "core long, suffix binary, before binary, text_key long, place int, length int, late boolean"
+SUFFIX_FIELDS = "core long, suffix binary, before binary, text_key long, place int, length int, known boolean"
+
+
+SUFFIX_SCHEMA = pa.schema(
+    [("core", pa.int64()), ("suffix", pa.binary()), ("before", pa.binary()), ("text_key", pa.int64()),
+     ("place", pa.int32()), ("length", pa.int32()), ("known", pa.bool_())]
+)
+
+
+def _spread(key: int, place: int) -> int:
+    """A core of its own for a row that needs no comparison."""
+    return (key * 0x9E3779B97F4A7C15 + place * 0xC2B2AE3D27D4EB4F) % (1 << 64) - (1 << 63)
 
 
 def anchor_suffixes(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
     """The surroundings of every anchor that may lie in a repeated string, in two
     rows: for strings starting near the anchor and for those starting further
-    left (``late``). ``place`` is where the row's core starts in its text."""
+    left. ``place`` is where the row's core starts in its text.
+
+    Equal surroundings that meet in one slice of texts travel once. Each of their
+    places gets a short row of its own, marked ``known`` to be repeated, so one
+    passage that fills much of the corpus does not end up in one task.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in text_slices(batches):
-            keys = rows.column("text_key").to_numpy()
-            out: list[list] = [[] for _ in range(7)]
-            for key, text in zip(keys, _each_text(part)):
+            out: list[tuple] = []
+            first: dict[tuple[bool, bytes], int] = {}
+            for key, text in zip(rows.column("text_key").to_pylist(), _each_text(part)):
                 places, grams = anchors(text)
                 places = places[_passes(shared.value, grams)]
                 if not len(places):
                     continue
-                cores, raw = _range_hashes(text, CORE), text.tobytes()
+                cores, raw = _range_hashes(text, CORE).view(np.int64), text.tobytes()
                 for late, starts in ((False, places), (True, places - (CORE - GRAM))):
-                    starts = starts[(starts >= 0) & (starts + CORE <= len(text))]
-                    out[0].append(cores[starts] + np.uint64(late))
-                    out[1] += [raw[s + CORE : s + LENGTH] for s in starts]
-                    out[2] += [raw[max(0, s - FAR) : s][::-1] for s in starts]
-                    out[3].append(np.full(len(starts), key))
-                    out[4].append(starts)
-                    out[5].append(np.full(len(starts), len(text)))
-                    out[6].append(np.full(len(starts), late))
-            if out[0]:
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(out[0]).view(np.int64)), pa.array(out[1], pa.binary()),
-                        pa.array(out[2], pa.binary()), pa.array(np.concatenate(out[3])),
-                        pa.array(np.concatenate(out[4]).astype(np.int32)), pa.array(np.concatenate(out[5]).astype(np.int32)),
-                        pa.array(np.concatenate(out[6])),
-                    ],
-                    ["core", "suffix", "before", "text_key", "place", "length", "late"],
-                )
+                    for s in starts[(starts >= 0) & (starts + CORE <= len(text))].tolist():
+                        around = (late, raw[s - FAR : s + LENGTH]) if s >= FAR and s + LENGTH <= len(raw) else None
+                        met = first.setdefault(around, len(out)) if around else len(out)
+                        if met < len(out):
+                            out.append((_spread(key, s), b"", b"", key, s, len(raw), True))
+                            if met >= 0:  # the first one is known to be repeated too
+                                out.append((_spread(*out[met][3:5]), b"", b"", *out[met][3:6], True))
+                                first[around] = -1
+                            continue
+                        suffix, before = raw[s + CORE : s + LENGTH], raw[max(0, s - FAR) : s][::-1]
+                        out.append((int(cores[s]) ^ late, suffix, before, key, s, len(raw), False))
+            if out:
+                arrays = [pa.array(values, field.type) for values, field in zip(zip(*out), SUFFIX_SCHEMA)]
+                yield pa.RecordBatch.from_arrays(arrays, schema=SUFFIX_SCHEMA)
 
     return texts.select("text_key", "text").mapInArrow(run, SUFFIX_FIELDS)
 
@@ -196,7 +208,8 @@ def expand_intervals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         found = active[fits][sizes > 1]
         high[found] = back
         low[found[low[found] < 0]] = back
-    return low, high
+    known = rows.column("known").to_numpy()
+    return np.where(known, 0, low), np.where(known, FAR, high)
 
 
 def repeated_ranges(suffixes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from millrace.llm.texts import split_words
 
 # Words remembered by a task before it starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 
 
 def read_tokenizer(path: str) -> str:
