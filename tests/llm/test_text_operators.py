@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from millrace.llm import (
     boosted_trees, id_coder, mixing, near_duplicates, packing, quality, repeated_text, sharding, token_output, toxicity,
 )
-from millrace.llm.token_ids import read_tokenizer
+from millrace.llm.token_ids import WordTokenizer, read_tokenizer
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -196,3 +197,14 @@ def test_shards_split_only_where_needed(spark):
             parents[bits[:depth]] = parents.get(bits[:depth], 0) + sum(sizes)
     assert all(size > 200 for size in parents.values())
     assert sharding.assign_shards(docs.limit(0), ["id"], "n_bytes", 200).count() == 0
+
+
+def test_word_ids_equal_whole_text_ids(tokenizer_file):
+    rng = np.random.default_rng(8)
+    parts = ["a", "Word", "é", "é", "ß", "İ", "Σ", "'s", "'", "'ve", ".", ",,", "-", "!?", "$$$", "<", "|>", "<|endoftext|>", "9", "٣", "北", "😀", "_",
+             " ", "\n", " ", "‍", "\x1c", "×"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 30))) for _ in range(3000)]
+    plain, words = Tokenizer.from_file(tokenizer_file), WordTokenizer(read_tokenizer(tokenizer_file))
+    starts, ids = words.encode(pa.array(texts, pa.large_string()), 7)
+    for i, text in enumerate(texts):
+        assert ids[starts[i] : starts[i + 1]].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 7], repr(text)
