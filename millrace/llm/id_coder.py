@@ -1,11 +1,11 @@
 """Compress token ids by context mixing and range coding.
 
-Ids are cut into blocks that are coded independently: every block starts with
-an empty model and carries a checksum, so a damaged block costs no other. For
-each id, the model guesses what followed the last one and the last two ids
-before. Adaptive estimates of how far either guess can be trusted are mixed
-into one probability each; the rest goes to an order-0 model of id classes.
-All blocks of a segment advance together, one id at a time, as numpy lanes.
+Ids are cut into blocks that are coded independently: each starts again from the
+same model and carries a checksum, so a damaged block costs no other. Three
+predictions are mixed for every id: what followed the last two ids before
+(order 2), what followed the last one (order 1), and how frequent each id is in
+the segment (order 0). The weights adapt to how often the first two have been
+right. All blocks of a segment advance together, one id at a time, as numpy lanes.
 """
 
 from __future__ import annotations
@@ -14,181 +14,164 @@ import zlib
 
 import numpy as np
 
-BLOCK = 4096
-MAGIC = b"MIDS"
+BLOCK = 2048
+MAGIC = b"MID2"
 LIMIT = 1 << 16  # greatest id, exclusive
 
-# Id classes of the order-0 model: 256 ids each below 8192, then one per power of two.
-CLASS_STARTS = np.array([*range(0, 8192, 256), 8192, 16384, 32768], np.int64)
-CLASSES = len(CLASS_STARTS)
-FULL = 12  # bits of a probability
-STEADY = np.arange(CLASSES + 1) + np.where(np.arange(CLASSES + 1) > np.arange(CLASSES)[:, None], (1 << FULL) - CLASSES, 0)
+WEIGHT = np.uint64(12)  # bits of a prediction's weight
+SHARE = np.uint64(18)  # bits of an id's share in the segment
 WORD = np.uint64(32)
+SMALL = np.uint64(1 << 32)
+SLOTS = 10  # bits of a hashed context
+MOST = 64_000  # greatest sum of the learned weights, in 1/65536
 
 
 class Model:
-    """Predictions for the next id of every lane, from that lane's ids alone."""
+    """Guesses and weights for the next id of every lane, from that lane's ids alone."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
-        # What followed each hashed context, with how often running it did (0 to 3) above the id.
-        self.after = [np.zeros(lanes << 11, np.int32), np.zeros(lanes << 12, np.int32)]
-        # Chance of a hit by that number, and by whether the lane's last guesses hit.
-        self.by_trust = [np.full(lanes * 4, 1 << 10, np.int32) for _ in range(2)]
-        self.by_luck = [np.full(lanes * 4, 1 << 10, np.int32) for _ in range(2)]
-        self.luck = [np.zeros(lanes, np.int64) for _ in range(2)]
-        self.classes = np.tile(np.linspace(0, 1 << FULL, CLASSES + 1).astype(np.int16), (lanes, 1))
-        self.steady = STEADY.astype(np.int16)
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        self.row, self.own = np.arange(lanes) << SLOTS, np.arange(lanes) << 4
+        # What followed each context, with how often running it did (0 to 3) above the id.
+        self.after1, self.after2 = (np.zeros(lanes << SLOTS, np.int32) for _ in range(2))
+        # Weights of the guesses, by how often running each was right.
+        trust2, trust1 = np.arange(16) >> 2, np.arange(16) & 3
+        self.weight2 = np.tile(2000 + 12_000 * trust2, lanes)
+        self.weight1 = np.tile(2000 + 2000 * trust1 * (3 - trust2), lanes)
+        self.context = np.zeros(lanes, np.int64)
+
+    def predict(self, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The order-2 and order-1 guesses, and the weight of each in 1/4096."""
-        first = (self.last * 40503 >> 5) & 2047
-        second = (self.last * 40503 + self.before * 30011 >> 4) & 4095
-        self.slots = [self.lane << 11 | first, self.lane << 12 | second]
-        found = [table[slot] for table, slot in zip(self.after, self.slots)]
-        self.guess = [f & 0xFFFF for f in found]
-        self.trust = [f >> 16 for f in found]
-        self.at = [(self.lane * 4 + t, self.lane * 4 + l) for t, l in zip(self.trust, self.luck)]
-        one, two = ((t[a] + l[b]) >> 1 for t, l, (a, b) in zip(self.by_trust, self.by_luck, self.at))
-        two = np.minimum(np.maximum(two, 8), 4000)
-        one = np.minimum(((4096 - two) * one >> FULL) + 1, 4080 - two)
-        one[self.guess[0] == self.guess[1]] = 0
-        return self.guess[1], self.guess[0], two, one
-
-    def learn(self, ids: np.ndarray, kinds: np.ndarray) -> None:
-        for k in range(2):
-            hit = ids == self.guess[k]
-            by_trust, by_luck = self.at[k]
-            aim = hit.astype(np.int32) << FULL
-            self.by_trust[k][by_trust] += (aim - self.by_trust[k][by_trust]) >> 5
-            self.by_luck[k][by_luck] += (aim - self.by_luck[k][by_luck]) >> 5
-            self.after[k][self.slots[k]] = np.where(hit, np.minimum(self.trust[k] + 1, 3), 0) << 16 | ids
-            self.luck[k] = (self.luck[k] << 1 | hit) & 3
-        self.classes += (self.steady[kinds] - self.classes) >> 5
-        self.before, self.last = self.last, ids
-
-
-def _kinds(ids: np.ndarray) -> np.ndarray:
-    return np.where(ids < 8192, ids >> 8, 32 + (ids >= 16384) + (ids >= 32768))
-
-
-def _encode_lanes(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code ``ids`` (steps x lanes). Returns 32-bit words (lanes x most words),
-    their number per lane, and which ids were coded by class."""
+        mixed = last * 40503
+        self.slot1 = (mixed >> 5 & (1 << SLOTS) - 1) + self.row
+        self.slot2 = (mixed + self.context >> 4 & (1 << SLOTS) - 1) + self.row
+        self.context = mixed * 3
+        found1, found2 = self.after1.take(self.slot1), self.after2.take(self.slot2)
+        self.guess1, self.guess2 = found1 & 0xFFFF, found2 & 0xFFFF
+        self.trust1, self.trust2 = found1 >> 16, found2 >> 16
+        self.at = (self.trust2 << 2 | self.trust1) + self.own
+        self.two, self.one = self.weight2.take(self.at), self.weight1.take(self.at)
+        one = ((self.one >> 4) + 1) * (self.guess1 != self.guess2)
+        return self.guess2, self.guess1, ((self.two >> 4) + 1).view(np.uint64), one.view(np.uint64)
+
+    def learn(self, ids: np.ndarray) -> None:
+        right2, right1 = ids == self.guess2, ids == self.guess1
+        self.weight2[self.at] = self.two + (right2 * MOST - self.two >> 5)
+        self.weight1[self.at] = self.one + ((right1 > right2) * MOST - self.one >> 5)
+        self.after2[self.slot2] = np.minimum(self.trust2 + 1, 3) * right2 << 16 | ids
+        self.after1[self.slot1] = np.minimum(self.trust1 + 1, 3) * right1 << 16 | ids
+
+
+def _shares(ids: np.ndarray) -> np.ndarray:
+    """Share of every id, in 1/2^18; at least one for each that occurs."""
+    counts = np.bincount(ids)
+    whole = 1 << int(SHARE)
+    shares = np.where(counts, 1 + counts * (whole - np.count_nonzero(counts)) // len(ids), 0)
+    shares[counts.argmax()] += whole - shares.sum()
+    return shares
+
+
+def _encode_lanes(ids: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code ``ids`` (steps x lanes) as 32-bit words (lanes x most words), with their number per lane."""
     steps, lanes = ids.shape
-    model, kinds = Model(lanes), _kinds(ids)
+    model, last = Model(lanes), np.zeros(lanes, np.int64)
+    share, floor = shares.astype(np.uint64), (np.cumsum(shares) - shares).astype(np.uint64)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words, used = np.zeros((lanes, steps + 2), np.uint32), np.zeros(lanes, np.int64)
-    escaped = np.zeros((steps, lanes), bool)
+    first = np.arange(lanes) * (steps + 2)
+    words, end = np.zeros(lanes * (steps + 2), np.uint32), first.copy()
     for step in range(steps):
-        x, kind = ids[step], kinds[step]
-        guess2, guess1, two, one = model.predict()
-        hit2, hit1 = x == guess2, x == guess1
-        rest = 4096 - two - one
-        floor, top = (model.classes[model.lane, kind + i].astype(np.int64) for i in range(2))
-        start = np.where(hit2, 0, np.where(hit1, two << FULL, (two + one << FULL) + rest * floor))
-        size = np.where(hit2, two << FULL, np.where(hit1, one << FULL, rest * (top - floor)))
-        escaped[step] = ~(hit1 | hit2)
-        unit = span >> np.uint64(2 * FULL)
-        added = low + unit * start.astype(np.uint64)
-        for lane in np.flatnonzero(added < low):  # a carry runs back through full words
-            place = used[lane] - 1
-            while words[lane, place] == 0xFFFFFFFF:
-                words[lane, place] = 0
-                place -= 1
-            words[lane, place] += np.uint32(1)
-        low, span = added, unit * size.astype(np.uint64)
-        out = np.flatnonzero(span < 2**32)
-        words[out, used[out]] = low[out] >> WORD
-        used[out] += 1
+        guess2, guess1, two, one = model.predict(last)
+        last = ids[step]
+        unit = span >> WEIGHT
+        hit2, hit1 = last == guess2, last == guess1
+        wide2, wide1 = unit * two, unit * one
+        inner = (span - wide2 - wide1) >> SHARE
+        start = np.where(hit1, wide2, wide2 + wide1 + inner * floor.take(last))
+        start[hit2] = 0
+        span = np.where(hit2, wide2, np.where(hit1, wide1, inner * share.take(last)))
+        added = low + start
+        carry = end[added < low] - 1
+        while len(carry):  # a carry runs back through full words
+            words[carry] += np.uint32(1)
+            carry = carry[words[carry] == 0] - 1
+        low = added
+        out = np.flatnonzero(span < SMALL)
+        words[end[out]] = low[out] >> WORD
+        end[out] += 1
         low[out] <<= WORD
         span[out] <<= WORD
-        model.learn(x, kind)
+        model.learn(last)
     for _ in range(2):
-        words[model.lane, used] = low >> WORD
-        used += 1
+        words[end] = low >> WORD
+        end += 1
         low <<= WORD
-    return words, used, escaped
+    return words.reshape(lanes, -1), end - first
 
 
-def _decode_lanes(words: np.ndarray, starts: np.ndarray, low_bytes: np.ndarray, low_at: np.ndarray,
-                  high_bytes: np.ndarray, high_at: np.ndarray, steps: int) -> np.ndarray:
-    """Inverse of ``_encode_lanes``; ``*_at`` say where each lane's data begins."""
+def _decode_lanes(words: np.ndarray, starts: np.ndarray, shares: np.ndarray, steps: int) -> np.ndarray:
+    """Inverse of ``_encode_lanes``; lane ``i`` has the words from ``starts[i]``."""
     lanes = len(starts)
     model, place = Model(lanes), starts + 2
-    code = words[starts].astype(np.uint64) << WORD | words[starts + 1].astype(np.uint64)
-    span = np.full(lanes, 2**64 - 1, np.uint64)
-    low_at, high_at, ids = low_at.copy(), high_at.copy(), np.zeros((steps, lanes), np.int64)
+    share, floor = shares.astype(np.uint64), (np.cumsum(shares) - shares).astype(np.uint64)
+    id_at = np.repeat(np.arange(len(shares), dtype=np.uint16), shares)
+    code = words[starts].astype(np.uint64) << WORD | words[starts + 1]
+    span, ids = np.full(lanes, 2**64 - 1, np.uint64), np.zeros((steps + 1, lanes), np.int64)
     for step in range(steps):
-        guess2, guess1, two, one = model.predict()
-        unit = span >> np.uint64(2 * FULL)
-        value = np.minimum(code // unit, np.uint64((1 << 2 * FULL) - 1)).astype(np.int64)
-        both, rest = two + one, 4096 - two - one
-        hit2, miss = value < two << FULL, value >= both << FULL
-        inner = np.where(miss, (value - (both << FULL)) // rest, 0)
-        kind = (model.classes[:, 1:] <= inner[:, None].astype(np.int16)).sum(axis=1)
-        floor, top = (model.classes[model.lane, kind + i].astype(np.int64) for i in range(2))
-        start = np.where(hit2, 0, np.where(miss, (both << FULL) + rest * floor, two << FULL))
-        size = np.where(hit2, two << FULL, np.where(miss, rest * (top - floor), one << FULL))
-        wide = miss & (kind >= 32)
-        spelled = CLASS_STARTS[kind] + low_bytes[low_at] + np.where(wide, high_bytes[high_at].astype(np.int64) << 8, 0)
-        low_at += miss
-        high_at += wide
-        x = np.where(miss, spelled, np.where(hit2, guess2, guess1)).astype(np.int64)
-        code -= unit * start.astype(np.uint64)
-        span = unit * size.astype(np.uint64)
-        more = np.flatnonzero(span < 2**32)
-        code[more] = code[more] << WORD | words[place[more]]
+        guess2, guess1, two, one = model.predict(ids[step - 1])
+        unit = span >> WEIGHT
+        wide2, wide1 = unit * two, unit * one
+        both = wide2 + wide1
+        inner = (span - both) >> SHARE
+        hit2, miss = code < wide2, code >= both
+        spelled = id_at.take(((code - both) // inner).view(np.int64), mode="clip")
+        x = np.where(miss, spelled, np.where(hit2, guess2, guess1))
+        code -= np.where(miss, both + inner * floor.take(spelled), wide2 * ~hit2)
+        span = np.where(miss, inner * share.take(spelled), np.where(hit2, wide2, wide1))
+        more = np.flatnonzero(span < SMALL)
+        code[more] = code[more] << WORD | words.take(place[more], mode="clip")
         span[more] <<= WORD
         place[more] += 1
         ids[step] = x
-        model.learn(x, np.where(miss, kind, _kinds(x)))
-    return ids
+        model.learn(ids[step])
+    return ids[:steps]
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """One segment: MAGIC, the number of ids, then per block its words, escaped
-    ids, escaped large ids and CRC-32, as 32-bit integers, then the data."""
+    """One segment: MAGIC, the number of ids, the size of the packed shares, then per
+    block its words and CRC-32, as 32-bit integers, then the shares and the words."""
     if not len(ids):
-        return MAGIC + bytes(4)
+        return MAGIC + bytes(8)
     if ids.max() >= LIMIT:
         raise ValueError(f"ids must be below {LIMIT}")
     steps, lanes = min(BLOCK, len(ids)), -(-len(ids) // BLOCK)
-    padded = np.zeros(steps * lanes, np.int64)
-    padded[: len(ids)] = ids
-    table = padded.reshape(lanes, steps)
-    words, used, escaped = _encode_lanes(np.ascontiguousarray(table.T))
-    escaped = escaped.T
-    inner = table - CLASS_STARTS[_kinds(table)]
-    wide = escaped & (table >= 8192)
+    table = np.zeros((lanes, steps), np.int64)
+    table.ravel()[: len(ids)] = ids
+    shares = _shares(table.ravel())
+    packed = zlib.compress(shares.astype("<u4").tobytes())
+    words, used = _encode_lanes(np.ascontiguousarray(table.T), shares)
     crcs = [zlib.crc32(row) for row in table.astype("<u4")]
-    head = np.stack([used, escaped.sum(axis=1), wide.sum(axis=1), crcs], axis=1).astype("<u4")
-    kept = np.arange(words.shape[1]) < used[:, None]
-    parts = [head, words[kept].astype("<u4"), (inner & 255)[escaped].astype(np.uint8), (inner >> 8)[wide].astype(np.uint8)]
-    return MAGIC + np.array([len(ids)], "<u4").tobytes() + b"".join(p.tobytes() for p in parts)
+    head = [np.array([len(ids), len(packed)]), np.stack([used, crcs], axis=1).ravel()]
+    kept = words[np.arange(words.shape[1]) < used[:, None]]
+    return MAGIC + np.concatenate(head).astype("<u4").tobytes() + packed + kept.astype("<u4").tobytes()
 
 
 def decode_ids(segment: bytes) -> np.ndarray:
     """Ids of a segment. Raises ValueError if it or one of its blocks is damaged."""
     if segment[:4] != MAGIC:
         raise ValueError("not a segment of token ids")
-    total = int(np.frombuffer(segment, "<u4", 1, 4)[0])
+    total, size = np.frombuffer(segment, "<u4", 2, 4).tolist()
     if not total:
         return np.zeros(0, np.uint32)
     steps, lanes = min(BLOCK, total), -(-total // BLOCK)
-    head = np.frombuffer(segment, "<u4", lanes * 4, 8).reshape(lanes, 4).astype(np.int64)
-    ends = head.cumsum(axis=0)
-    starts, (word_count, low_count, high_count) = ends - head, ends[-1, :3]
-    at = 8 + lanes * 16
-    words = np.frombuffer(segment, "<u4", word_count, at)
-    low = np.frombuffer(segment, np.uint8, low_count, at + 4 * word_count)
-    high = np.frombuffer(segment, np.uint8, high_count, at + 4 * word_count + low_count)
-    spare = np.zeros(1, np.uint8)  # lanes that are done still look one place ahead
-    ids = _decode_lanes(np.r_[words, 0, 0].astype(np.uint32), starts[:, 0], np.r_[low, spare], starts[:, 1], np.r_[high, spare], starts[:, 2], steps)
+    used, crcs = np.frombuffer(segment, "<u4", lanes * 2, 12).reshape(lanes, 2).astype(np.int64).T
+    at = 12 + lanes * 8
+    try:
+        shares = np.frombuffer(zlib.decompress(segment[at : at + size]), "<u4").astype(np.int64)
+    except zlib.error as error:
+        raise ValueError("the segment's shares are damaged") from error
+    words = np.frombuffer(segment, "<u4", int(used.sum()), at + size)
+    ids = _decode_lanes(words, np.cumsum(used) - used, shares, steps)
     table = np.ascontiguousarray(ids.T).astype("<u4")
     for block, row in enumerate(table):
-        if zlib.crc32(row) != head[block, 3]:
+        if zlib.crc32(row) != crcs[block]:
             raise ValueError(f"block {block} is damaged")
     return table.ravel()[:total]
