@@ -22,7 +22,7 @@ from millrace.llm.texts import text_slices
 from millrace.llm.token_ids import WordTokenizer
 
 # Ids after which a segment is closed. Its blocks are coded side by side.
-SEGMENT_IDS = 4 << 20
+SEGMENT_IDS = 8 << 20
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> None:
