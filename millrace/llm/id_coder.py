@@ -80,7 +80,7 @@ def _encode_lanes(ids: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.n
     words, end = np.zeros(lanes * (steps + 2), np.uint32), first.copy()
     for step in range(steps):
         guess2, guess1, two, one = model.predict(last)
-        last = ids[step]
+        last = ids[step].astype(np.int64)
         unit = span >> WEIGHT
         hit2, hit1 = last == guess2, last == guess1
         wide2, wide1 = unit * two, unit * one
@@ -114,25 +114,26 @@ def _decode_lanes(words: np.ndarray, starts: np.ndarray, shares: np.ndarray, ste
     share, floor = shares.astype(np.uint64), (np.cumsum(shares) - shares).astype(np.uint64)
     id_at = np.repeat(np.arange(len(shares), dtype=np.uint16), shares)
     code = words[starts].astype(np.uint64) << WORD | words[starts + 1]
-    span, ids = np.full(lanes, 2**64 - 1, np.uint64), np.zeros((steps + 1, lanes), np.int64)
+    span, ids = np.full(lanes, 2**64 - 1, np.uint64), np.zeros((steps, lanes), np.uint16)
+    last = np.zeros(lanes, np.int64)
     for step in range(steps):
-        guess2, guess1, two, one = model.predict(ids[step - 1])
+        guess2, guess1, two, one = model.predict(last)
         unit = span >> WEIGHT
         wide2, wide1 = unit * two, unit * one
         both = wide2 + wide1
         inner = (span - both) >> SHARE
         hit2, miss = code < wide2, code >= both
         spelled = id_at.take(((code - both) // inner).view(np.int64), mode="clip")
-        x = np.where(miss, spelled, np.where(hit2, guess2, guess1))
+        last = np.where(miss, spelled, np.where(hit2, guess2, guess1)).astype(np.int64)
         code -= np.where(miss, both + inner * floor.take(spelled), wide2 * ~hit2)
         span = np.where(miss, inner * share.take(spelled), np.where(hit2, wide2, wide1))
         more = np.flatnonzero(span < SMALL)
         code[more] = code[more] << WORD | words.take(place[more], mode="clip")
         span[more] <<= WORD
         place[more] += 1
-        ids[step] = x
-        model.learn(ids[step])
-    return ids[:steps]
+        ids[step] = last
+        model.learn(last)
+    return ids
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -143,12 +144,12 @@ def encode_ids(ids: np.ndarray) -> bytes:
     if ids.max() >= LIMIT:
         raise ValueError(f"ids must be below {LIMIT}")
     steps, lanes = min(BLOCK, len(ids)), -(-len(ids) // BLOCK)
-    table = np.zeros((lanes, steps), np.int64)
+    table = np.zeros((lanes, steps), np.uint16)
     table.ravel()[: len(ids)] = ids
     shares = _shares(table.ravel())
     packed = zlib.compress(shares.astype("<u4").tobytes())
     words, used = _encode_lanes(np.ascontiguousarray(table.T), shares)
-    crcs = [zlib.crc32(row) for row in table.astype("<u4")]
+    crcs = [zlib.crc32(row.astype("<u4")) for row in table]
     head = [np.array([len(ids), len(packed)]), np.stack([used, crcs], axis=1).ravel()]
     kept = words[np.arange(words.shape[1]) < used[:, None]]
     return MAGIC + np.concatenate(head).astype("<u4").tobytes() + packed + kept.astype("<u4").tobytes()
@@ -156,7 +157,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
 
 def decode_ids(segment: bytes) -> np.ndarray:
     """Ids of a segment. Raises ValueError if it or one of its blocks is damaged."""
-    if segment[:4] != MAGIC:
+    if bytes(segment[:4]) != MAGIC:
         raise ValueError("not a segment of token ids")
     total, size = np.frombuffer(segment, "<u4", 2, 4).tolist()
     if not total:
@@ -168,10 +169,11 @@ def decode_ids(segment: bytes) -> np.ndarray:
         shares = np.frombuffer(zlib.decompress(segment[at : at + size]), "<u4").astype(np.int64)
     except zlib.error as error:
         raise ValueError("the segment's shares are damaged") from error
-    words = np.frombuffer(segment, "<u4", int(used.sum()), at + size)
+    # A copy, as numpy would align the whole array again whenever some words are taken.
+    words = np.frombuffer(segment, "<u4", int(used.sum()), at + size).copy()
     ids = _decode_lanes(words, np.cumsum(used) - used, shares, steps)
-    table = np.ascontiguousarray(ids.T).astype("<u4")
+    table = np.ascontiguousarray(ids.T)
     for block, row in enumerate(table):
-        if zlib.crc32(row) != crcs[block]:
+        if zlib.crc32(row.astype("<u4")) != crcs[block]:
             raise ValueError(f"block {block} is damaged")
     return table.ravel()[:total]
