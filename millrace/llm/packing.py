@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.frames import number_within, stored
 from millrace.llm.texts import text_slices
-from millrace.llm.token_ids import WordTokenizer
+from millrace.llm.token_ids import word_tokenizer
 
 PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long"
 
@@ -32,7 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     NULL and empty texts have the end id alone."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         for rows, texts in text_slices(batches):
             starts, ids = words.encode(texts, end_id)
             pieces = -(-np.diff(starts) // capacity)

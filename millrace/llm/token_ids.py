@@ -3,11 +3,13 @@
 The tokenizer drops white space and never joins what stands on both sides of
 it, so a text's ids are the ids of its words in turn. Nor does it join a letter
 with a punctuation mark after it, so "word," counts as two words. Most words
-recur, so each task keeps the ids of the words it has met.
+recur, so each Python worker keeps the ids of the words it has met, from one task
+to the next.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -19,7 +21,7 @@ from tokenizers import Tokenizer
 
 from millrace.llm.texts import split_words
 
-# Words remembered by a task before it starts afresh.
+# Words remembered by a worker before it starts afresh.
 REMEMBERED = 300_000
 
 
@@ -100,3 +102,9 @@ class WordTokenizer:
         ids = self.ids[gather(starts, sizes)]
         ends = np.concatenate(([0], np.cumsum(sizes)))[words.starts]
         return Ids(ends + np.arange(len(ends)), np.insert(ids, ends[1:], end_id).astype("<u4"))
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, shared by the tasks that it runs in turn."""
+    return WordTokenizer(definition)

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from millrace.llm.frames import shuffle_partitions
 from millrace.llm.id_coder import decode_ids, encode_ids
 from millrace.llm.texts import text_slices
-from millrace.llm.token_ids import WordTokenizer
+from millrace.llm.token_ids import word_tokenizer
 
 # Ids after which a segment is closed. Its blocks are coded side by side.
-SEGMENT_IDS = 8 << 20
+SEGMENT_IDS = 2 << 20
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> None:
@@ -31,7 +31,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> N
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, written = WordTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, written = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         docs_held: list[pa.Array] = []
         sizes: list[np.ndarray] = []
         held: list[np.ndarray] = []
@@ -71,7 +71,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 part, before, doc_ids, sizes, payload = (batch.column(c)[row] for c in names)
-                raw = memoryview(decode_ids(payload.as_py()).astype("<u4").tobytes())
+                raw = memoryview(decode_ids(payload.as_buffer()).astype("<u4")).cast("B")
                 counts = sizes.values.to_numpy()
                 ends = np.cumsum(counts)
                 crcs = [zlib.crc32(raw[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), counts.tolist())]
