@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.context import table
 from millrace.llm import jobs, mixing, near_duplicates, packing, repeated_text, toxicity
-from millrace.llm.frames import same_keys, stored
+from millrace.llm.frames import stored
 from millrace.llm.token_ids import read_tokenizer
 
 
@@ -26,10 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs, words=3, k=3)
-    first = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    kept = docs.join(first, same_keys(docs, first, ["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    return near_duplicates.keep_first_of_groups(docs, words=3, k=3)
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

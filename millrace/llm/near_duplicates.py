@@ -11,18 +11,18 @@ so that skewed partitions are probed least.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
-from millrace.llm.frames import shuffle_partitions, stored
+from millrace.llm.frames import same_keys, shuffle_partitions, stored
 from millrace.llm.texts import text_slices
 
 BITS = 64
@@ -57,18 +57,18 @@ def majority_bits(hashes: np.ndarray) -> int:
     return sum(1 << int(bit) for bit in np.flatnonzero(2 * counts > len(hashes)))
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``fingerprint`` of every row's whole text.
+def fingerprints(docs: DataFrame, words: int, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``keys`` and the signed 64-bit ``fingerprint`` of every row's whole text.
     Texts without words, NULL included, have fingerprint 0."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             prints = [majority_bits(np.array(shingle_hashes(t.as_buffer().to_pybytes(), words), np.uint64)) for t in texts]
             prints = np.array(prints, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(prints)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(k) for k in keys), pa.array(prints)], [*keys, "fingerprint"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    fields = ", ".join(f"{k} {docs.schema[k].dataType.simpleString()}" for k in keys)
+    return docs.select(*keys, "text").mapInArrow(run, f"{fields}, fingerprint long")
 
 
 def bit_partitions(sample: np.ndarray, count: int) -> list[list[int]]:
@@ -224,6 +224,18 @@ def near_links(prints: DataFrame, k: int) -> DataFrame:
     return spread.mapInPandas(link, "a long, b long")
 
 
+def first_of_groups(prints: DataFrame, order: Column, k: int) -> DataFrame:
+    """Every distinct ``fingerprint`` with ``first``, the smallest value of
+    ``order`` among all rows of ``prints`` in its group."""
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(order).alias("own")), "distinct-fingerprints")
+    links = near_links(distinct.select("fingerprint"), k)
+    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
+    joined = stored(distinct.join(groups, "fingerprint"), "linked-fingerprints")
+    firsts = joined.groupBy("component").agg(F.min("own").alias("first"))
+    linked = joined.join(firsts, "component").select("fingerprint", "first")
+    return distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("first", "own").alias("first"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 3, k: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or over others.
 
@@ -233,15 +245,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, k: int = 3) -> DataFr
     share fingerprint 0. Copies share one fingerprint and cost no comparison.
     """
     prints = stored(fingerprints(docs, words), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    links = near_links(distinct.select("fingerprint"), k)
-    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
-    joined = stored(distinct.join(groups, "fingerprint"), "linked-fingerprints")
-    firsts = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    linked = joined.join(firsts, "component").select("fingerprint", "component_id")
-    alone = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first").alias("component_id")
-    )
-    return prints.join(alone, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    groups = first_of_groups(prints, F.col("doc_id"), k)
+    return prints.join(groups, "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id")
     )
+
+
+def keep_first_of_groups(docs: DataFrame, words: int = 3, k: int = 3) -> DataFrame:
+    """One row of ``docs`` for every near-duplicate group: the smallest ``doc_id``.
+
+    Rows are told apart by id and text together, so texts that resemble nothing
+    all stay, also where ids are NULL or repeated. A row with an id goes before
+    one without. ``docs`` is read twice and should be a stored table.
+    """
+    keys = ["doc_id", "_text_key"]
+    keyed = docs.withColumn("_text_key", F.sha2("text", 256))
+    prints = stored(fingerprints(keyed, words, keys), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), *keys)
+    first = first_of_groups(prints, order, k).select("first.doc_id", "first._text_key").distinct()
+    kept = keyed.join(first, same_keys(keyed, first, keys), "left_semi")
+    return kept.dropDuplicates(keys).drop("_text_key")

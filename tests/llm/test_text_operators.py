@@ -44,6 +44,17 @@ def test_near_duplicate_groups(corpus):
     assert set(got) == want and len(got) == corpus.count()
 
 
+def test_different_texts_stay_without_ids_or_with_equal_ones(spark):
+    rng = np.random.default_rng(7)
+    text = [" ".join(rng.choice(list("abcdefghijklmnop"), 90)) for _ in range(7)]
+    rows = [(None, text[0]), (None, text[1]), (None, text[1]), (5, text[2]), (5, text[3]), (5, text[3]),
+            (6, text[4]), (None, text[4]), (8, text[5]), (7, text[5]), (9, text[6]), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    kept = [(r.doc_id, r.text or "") for r in near_duplicates.keep_first_of_groups(docs).collect()]
+    want = [(None, text[0]), (None, text[1]), (5, text[2]), (5, text[3]), (6, text[4]), (7, text[5]), (9, text[6]), (None, "")]
+    assert sorted(kept, key=repr) == sorted(want, key=repr)
+
+
 def test_thresholds_miss_no_pair():
     rng = np.random.default_rng(1)
     sample = rng.integers(0, 2**63, 500).astype(np.uint64)
