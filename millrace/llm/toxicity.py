@@ -36,28 +36,39 @@ DECAY = 0.5
 # Least log-odds, by a cautious estimate, of a word in toxic texts.
 CLEAR_ODDS = 1.0
 
-START, END, OTHER = 27, 28, 29
+# Letters from a to z have the codes 1 to 26. Those of other scripts share the
+# codes from OTHER on: a prime number of them, more than most alphabets need, so
+# that neighbouring letters differ.
+START, END, OTHER, OTHERS = 27, 28, 29, 97
+LETTER_BITS = 7
+TRIPLES = 1 << 3 * LETTER_BITS
 LOOKALIKE = dict(zip("013457", "oieast"))
 
 
 def _letter(code: int) -> int:
-    """1 to 26 for letters, also accented or replaced by a digit, OTHER for
-    letters of other scripts and 0 for all characters that are skipped."""
+    """1 to 26 for Latin letters, also accented or replaced by a digit, OTHER and
+    above for letters of other scripts and 0 for all characters that are skipped."""
     char = LOOKALIKE.get(chr(code), chr(code))
     if not char.isalpha():
         return 0
-    plain = unicodedata.normalize("NFKD", char).lower()[0]
-    return ord(plain) - 96 if "a" <= plain <= "z" else OTHER
+    plain = unicodedata.normalize("NFKD", char).casefold()
+    if "a" <= plain[0] <= "z":
+        return ord(plain[0]) - 96
+    number = 0
+    for part in filter(str.isalpha, plain):  # several for a Korean syllable
+        number = number * 31 + ord(part)
+    return OTHER + number % OTHERS
 
 
-LETTERS = np.array([_letter(c) for c in range(0x250)], np.uint8)
+# Up to the first code point after the last letter; that one and all above are skipped.
+LETTERS = np.array([_letter(c) for c in range(0x33480)], np.uint8)
 
 
 def letters_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Letters of all words in one array, each word between START and END, and
     where every word starts (one more than words)."""
     codes = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le", "surrogatepass"), "<u4")
-    letters = np.where(codes < len(LETTERS), LETTERS[np.minimum(codes, len(LETTERS) - 1)], OTHER).astype(np.uint8)
+    letters = LETTERS[np.minimum(codes, len(LETTERS) - 1)]
     ends = np.cumsum(pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
     used = letters > 0
     ends = np.concatenate(([0], np.cumsum(used)))[np.concatenate(([0], ends))]
@@ -72,7 +83,7 @@ def triples(letters: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarra
     for last in range(2, SPAN + 1):
         places = np.flatnonzero(word[last:] == word[:-last]) if len(word) > last else np.zeros(0, np.int64)
         for middle in range(1, last):
-            triple = wide[places] << 10 | wide[places + middle] << 5 | wide[places + last]
+            triple = wide[places] << 2 * LETTER_BITS | wide[places + middle] << LETTER_BITS | wide[places + last]
             yield places, triple, DECAY ** (last - 2)
 
 
@@ -83,13 +94,13 @@ def word_norms(starts: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 1.0))
 
 
-def lookup(words: pa.Array, weights: np.ndarray) -> np.ndarray:
+def lookup(words: pa.Array, weights: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
     """Sum of triple weights per word over its norm; ``weights`` has one row per
-    triple and any number of columns."""
+    triple, or where ``rows`` tells, and any number of columns."""
     letters, starts = letters_of(words)
     total = np.zeros((len(letters) + 1, *weights.shape[1:]), np.float32)
     for places, triple, weight in triples(letters, starts):
-        total[places + 1] += weight * weights[triple]
+        total[places + 1] += weight * weights[triple if rows is None else rows[triple]]
     sums = np.diff(np.cumsum(total, axis=0, dtype=np.float64)[starts], axis=0)
     return sums / word_norms(starts).reshape(-1, *[1] * (weights.ndim - 1))
 
@@ -154,15 +165,21 @@ def train_words(names: list[str], toxic: np.ndarray, weight: np.ndarray) -> tupl
     landmarks = words.take(pa.array(np.r_[bad[: LANDMARKS // 2], good[: LANDMARKS - min(len(bad), LANDMARKS // 2)]]))
     letters, starts = letters_of(landmarks)
     owner = np.repeat(np.arange(len(landmarks)), np.diff(starts))
-    table = np.zeros((1 << 15, len(landmarks)), np.float32)
+    # Only triples of landmarks have rows of their own; all others share the empty row 0.
+    known = np.unique(np.concatenate([triple for _, triple, _ in triples(letters, starts)]))
+    rows = np.zeros(TRIPLES, np.int32)
+    rows[known] = np.arange(1, len(known) + 1)
+    table = np.zeros((len(known) + 1, len(landmarks)), np.float32)
     for places, triple, weight_ in triples(letters, starts):
-        np.add.at(table, (triple, owner[places]), weight_)
+        np.add.at(table, (rows[triple], owner[places]), weight_)
     table /= word_norms(starts)
     values, vectors = np.linalg.eigh(table.T @ table)
     root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    kernel = np.concatenate([lookup(words.slice(i, 500), table) for i in range(0, len(words), 500)])
+    kernel = np.concatenate([lookup(words.slice(i, 500), table, rows) for i in range(0, len(words), 500)])
     found = _newton(kernel @ root, toxic.astype(float), weight, 0.05, hinge=True)
-    return (table @ (root @ found[:-1])).astype(np.float32), float(found[-1])
+    weights = np.zeros(TRIPLES, np.float32)
+    weights[known] = (table @ (root @ found[:-1]))[1:]
+    return weights, float(found[-1])
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -198,7 +215,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Machine:
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "toxicity-training")
     shares = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not shares.get(1) or not shares.get(0):
-        return Machine(np.zeros(1 << 15, np.float32), -1.0, np.r_[np.zeros(7), 5.0 if shares.get(1) else -5.0])
+        return Machine(np.zeros(TRIPLES, np.float32), -1.0, np.r_[np.zeros(7), 5.0 if shares.get(1) else -5.0])
     counts = stored(_word_counts(texts), "toxicity-words")
     odds = F.log((F.col("bad") + 0.5) / shares[1]) - F.log((F.col("good") + 0.5) / shares[0])
     caution = 2 * F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))

@@ -173,6 +173,23 @@ def test_toxicity_on_held_out_and_gapped_insults(spark):
     assert min(found[1], found[2]) > 0.5 > max(found[3], found[4])
 
 
+@pytest.mark.parametrize("letters", ["абвгдежзиклмнопрсту", "αβγδεζηθικλμνξοπρστ", "ابتثجحخدذرزسشصضطظعغ", "가나다라마바사아자차카타파하거너더러머"])
+def test_toxicity_tells_words_of_other_scripts_apart(spark, letters):
+    rng = np.random.default_rng(9)
+    words = ["".join(rng.choice(list(letters), rng.integers(2, 9))) for _ in range(3000)]
+    insults = ["".join(rng.choice(list(letters), 6)) for _ in range(3)]  # meaningless words, labelled toxic for the test
+    rows = []
+    for i in range(600):
+        text = list(rng.choice(words, 40))
+        if i % 4 == 0:
+            text[7], text[20] = rng.choice(insults, 2)
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, toxic INT")
+    machine = toxicity.train(docs, docs.where("doc_id < 400").select("doc_id", "toxic"))
+    scored = toxicity.score_texts(docs.where("doc_id >= 400"), machine).collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in scored]) > 0.95
+
+
 def test_source_mix_reaches_targets(corpus):
     mixed = mixing.mix_sources(corpus, (1, 2, 3))
     rows = mixed.collect()
