@@ -3,7 +3,8 @@
 Every table turns a vector by pseudo-random rotations (sign flips and fast
 Hadamard transforms) and hashes it to the nearest signed axis. Similar vectors
 often share an axis. A query probes, in every table, the axes closest to it,
-and the candidates found there are ranked by their exact cosine.
+and the candidates found there are ranked by their exact cosine. Queries that
+find too few this way, as among few distinct vectors, are compared with all.
 """
 
 from __future__ import annotations
@@ -105,8 +106,49 @@ def best_of(queries: pd.DataFrame, index: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
 
+def rank(queries: pd.DataFrame, index: pd.DataFrame, k: int) -> pd.DataFrame:
+    """``best_of`` for groups of which either side may be empty."""
+    if queries.empty or index.empty:
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    return best_of(queries, index, k)
+
+
+def nearest_hits(probes: DataFrame, members: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Rank the members that share ``keys`` with a query's probes: the ``k`` best
+    of all as ``query_id``, ``rank``, ``vec_id`` and ``score``."""
+    found = probes.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(
+        lambda own, other: rank(own, other, k), "query_id long, vec_id long, score double"
+    )
+    unique = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    nearest = F.expr("array_sort(collect_list(struct(-round(score, 12) as far, vec_id, score)))")
+    ranked = unique.groupBy("query_id").agg(F.slice(nearest, 1, k).alias("near"))
+    return ranked.select("query_id", F.posexplode("near").alias("place", "hit")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score"
+    )
+
+
+def short_of_hits(asked: DataFrame, hits: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """The queries with fewer hits than ``k`` and than there are other ids."""
+    ids = [r[0] for r in index.select(F.explode("ids")).distinct().limit(k + 1).collect()]
+    wanted = F.lit(k) if len(ids) > k else F.lit(len(ids)) - F.col("query_id").isin(ids).cast("int")
+    counts = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("hits"))
+    return asked.join(counts, "query_id", "left").where(F.coalesce("hits", F.lit(0)) < wanted).select(*asked.columns)
+
+
+def compare_all(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """``nearest_hits`` among the whole index. Queries and index are cut into
+    blocks, and every pair of blocks meets in a task of its own."""
+    parts, blocks = (max(1, -(-side.count() // BLOCK)) for side in (queries, index))
+    every_part, every_block = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (parts, blocks))
+    probes = queries.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
+    members = index.withColumn("block", F.pmod(F.xxhash64("ids"), F.lit(blocks)).cast("int"))
+    return nearest_hits(
+        probes.withColumn("block", every_block), members.withColumn("part", every_part), ["part", "block"], k
+    )
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` nearest found for every query, all of them where fewer exist.
+    """The ``k`` nearest found for every query, all others where fewer exist.
 
     ``vectors`` and ``queries`` hold ``vec_id`` and ``embedding``. A query never
     finds its own id. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
@@ -131,19 +173,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     ).drop("blocks")
     probes = _hashed(asked, PROBED).join(F.broadcast(blocks), ["table", "axis"])
     probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    keys = ["table", "axis", "block"]
-
-    def rank(own: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
-        if own.empty or other.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return best_of(own, other, k)
-
-    found = probes.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(
-        rank, "query_id long, vec_id long, score double"
-    )
-    unique = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    nearest = F.expr("array_sort(collect_list(struct(-round(score, 12) as far, vec_id, score)))")
-    ranked = unique.groupBy("query_id").agg(F.slice(nearest, 1, k).alias("near"))
-    return ranked.select("query_id", F.posexplode("near").alias("place", "hit")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", "hit.score"
-    )
+    hits = stored(nearest_hits(probes, members, ["table", "axis", "block"], k), "vector-hits")
+    short = stored(short_of_hits(asked, hits, index, k), "vector-short-queries")
+    if short.isEmpty():
+        return hits
+    return hits.join(short, "query_id", "left_anti").unionByName(compare_all(short, index, k))

@@ -1,6 +1,7 @@
 """Vector search and URL verdicts on small made-up tables, and all operators on empty ones."""
 
 import numpy as np
+import pytest
 
 from millrace.llm import near_duplicates, packing, quality, repeated_text, toxicity, url_reputation, vector_search
 from millrace.llm.token_ids import read_tokenizer
@@ -22,6 +23,25 @@ def test_nearest_neighbours_against_brute_force(spark):
     assert len(got & want) / len(want) > 0.9 and len(got) == len(want)
 
 
+@pytest.mark.parametrize("distinct, copies, block", [(3, 0, 20_000), (6, 0, 20_000), (10, 0, 4), (2, 60, 20_000)])
+def test_few_distinct_vectors_still_fill_every_result(spark, monkeypatch, distinct, copies, block):
+    monkeypatch.setattr(vector_search, "BLOCK", block)
+    rng = np.random.default_rng(distinct)
+    rows = {i: rng.normal(size=64).tolist() for i in range(distinct)}
+    rows |= {i: rows[0] for i in range(distinct, distinct + copies)}
+    vectors = spark.createDataFrame(list(rows.items()), "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    found = vector_search.nearest_neighbours(vectors, vectors.where(f"vec_id < {distinct}"), 5).collect()
+    unit = {i: np.array(v) / np.linalg.norm(v) for i, v in rows.items()}
+    sizes = {q: sum(r.query_id == q for r in found) for q in range(distinct)}
+    assert sizes == {q: min(5, len(rows) - 1) for q in range(distinct)}
+    if len(rows) <= 6 or copies:
+        want = {
+            (q, rank, i) for q in range(distinct)
+            for rank, (_, i) in enumerate(sorted((-round(float(unit[i] @ unit[q]), 10), i) for i in rows if i != q)[:5], 1)
+        }
+        assert {(r.query_id, r["rank"], r.vec_id) for r in found} == want
+
+
 def test_url_rules_and_reputation(spark):
     rules = [Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("com", "/de/", "block")]
     urls = [
