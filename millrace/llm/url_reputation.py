@@ -5,7 +5,8 @@ outcomes are counted per host, registered domain and suffix. Each level's rate
 is shrunk towards the level above by a beta-binomial prior, whose strength is
 estimated from how much the level's units really differ. A host is blocked
 when the lower bound of its posterior bad rate lies above a limit, so hosts
-with few labelled pages are never blocked on thin evidence.
+with few labelled pages are never blocked on thin evidence. A host without
+labelled pages is judged by its registered domain, or else by its suffix.
 """
 
 from __future__ import annotations
@@ -58,19 +59,30 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Co
     return name, verdict
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
-    """Posterior bad rate per host from labelled pages (``host``, ``bad`` 0/1).
+def domain_parts(host: Column) -> tuple[Column, Column]:
+    """Suffix and registered domain of a host, without user, port and final dot.
+    An IPv4 address is its own suffix and domain."""
+    name = F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
+    address = name.rlike(r"^[0-9]+(\.[0-9]+){3}$")
+    suffix, domain = F.substring_index(name, ".", -1), F.substring_index(name, ".", -2)
+    return F.when(address, name).otherwise(suffix), F.when(address, name).otherwise(domain)
 
-    Returns ``host``, ``pages``, ``bad_rate`` (posterior mean) and
-    ``bad_rate_low`` (its lower bound, ``z`` posterior deviations below).
-    Rows without host or outcome are left out; no rows give no hosts.
+
+def reputation(outcomes: DataFrame, z: float = 1.645) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Posterior bad rates from labelled pages (``host``, ``bad`` 0/1).
+
+    Returns one table each for hosts, registered domains and suffixes: ``host``,
+    ``domain`` or ``suffix``, ``bad_rate`` (posterior mean) and ``bad_rate_low``
+    (its lower bound, ``z`` posterior deviations below). Rows without host or
+    outcome are left out; no rows give empty tables.
     """
+    suffix, domain = domain_parts(F.col("host"))
     hosts = stored(
         outcomes.where("host is not null and bad is not null")
         .groupBy("host")
         .agg(F.count(F.lit(1)).alias("pages"), F.sum("bad").alias("bad"))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
-        .withColumn("domain", F.substring_index("host", ".", -2)),
+        .withColumn("suffix", suffix)
+        .withColumn("domain", domain),
         "host-outcomes",
     )
     total = hosts.agg(F.sum("bad") / F.sum("pages")).first()[0]
@@ -81,12 +93,13 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     domains = _shrunk(domains.join(suffixes.select("suffix", F.col("rate").alias("prior")), "suffix"))
     judged = _shrunk(hosts.join(domains.select("domain", F.col("rate").alias("prior")), "domain"))
-    weight = F.col("pages") + F.col("strength")
-    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (weight + 1))
-    return judged.select(
-        "host", "pages", F.col("rate").alias("bad_rate"),
-        F.greatest(F.lit(0.0), F.col("rate") - z * deviation).alias("bad_rate_low"),
+    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("pages") + F.col("strength") + 1))
+    low = F.greatest(F.lit(0.0), F.col("rate") - z * deviation)
+    hosts, domains, suffixes = (
+        units.select(name, F.col("rate").alias("bad_rate"), low.alias("bad_rate_low"))
+        for name, units in (("host", judged), ("domain", domains), ("suffix", suffixes))
     )
+    return hosts, domains, suffixes
 
 
 def _shrunk(units: DataFrame) -> DataFrame:
@@ -112,17 +125,25 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], lim
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``.
 
     ``outcomes`` holds ``page_id`` and ``bad`` (0/1) for labelled pages. An
-    explicit rule decides where one fits. Elsewhere a host is blocked when
-    ``bad_rate_low`` exceeds ``limit``; hosts without labelled pages are
-    allowed, as are URLs without a host. Repeated pages are judged each time.
+    explicit rule decides where one fits. Elsewhere a page is blocked when
+    ``bad_rate_low`` exceeds ``limit``: that of its host, or of the domain or
+    else the suffix where the host has no labelled pages. URLs without a host,
+    or with an unknown suffix, are allowed. Repeated pages are judged each time.
     Columns besides ``page_id`` and ``url`` are not read.
     """
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labelled = parsed.join(outcomes.select("page_id", "bad"), "page_id").where("host != ''")
-    reputation = host_reputation(labelled.select("host", "bad"))
+    suffix, domain = domain_parts(F.col("host"))
+    rated = parsed.withColumn("suffix", suffix).withColumn("domain", domain)
+    levels = ("host", "domain", "suffix")
+    for level, rates in zip(levels, reputation(labelled.select("host", "bad"))):
+        own = F.struct("bad_rate", "bad_rate_low").alias(f"{level}_rates")
+        rated = rated.join(rates.select(level, own), level, "left")
+    rates = F.coalesce(*(F.col(f"{level}_rates") for level in levels))
+    judged = rated.withColumn("bad_rate", rates["bad_rate"]).withColumn("bad_rate_low", rates["bad_rate_low"])
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    by_host = F.when(F.col("bad_rate_low") > limit, F.lit("block")).otherwise(F.lit("allow"))
-    return parsed.join(reputation, "host", "left").select(
-        "page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, by_host).alias("verdict"),
+    by_rate = F.when(F.col("bad_rate_low") > limit, F.lit("block")).otherwise(F.lit("allow"))
+    return judged.select(
+        "page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, by_rate).alias("verdict"),
         "bad_rate", "bad_rate_low",
     )

@@ -60,6 +60,18 @@ def test_url_rules_and_reputation(spark):
     ]
 
 
+def test_hosts_without_labels_are_judged_by_domain_then_suffix(spark):
+    seen = [(f"http://h{i % 8}.bad.net/{i}", 1) for i in range(400)] + [(f"http://h{i % 8}.good.net/{i}", 0) for i in range(400)]
+    seen += [(f"http://s{i % 40}.zip/{i}", 1) for i in range(400)] + [(f"http://10.0.0.{i % 4}/{i}", 1) for i in range(80)]
+    new = {"http://new.bad.net/": "block", "http://new.bad.net.:8080/": "block", "http://new.good.net/": "allow",
+           "http://other.net/": "allow", "http://new.zip/": "block", "http://x.unknown/": "allow", "http://99.9.0.1/": "allow"}
+    pages = spark.createDataFrame([*enumerate([u for u, _ in seen] + list(new))], "page_id BIGINT, url STRING")
+    outcomes = spark.createDataFrame([(i, bad) for i, (_, bad) in enumerate(seen)], "page_id BIGINT, bad INT")
+    judged = {r.page_id: r.verdict for r in url_reputation.judge_urls(pages, outcomes, []).collect()}
+    assert {u: judged[len(seen) + i] for i, u in enumerate(new)} == new
+    assert len(judged) == pages.count()
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer_file):
     docs = spark.createDataFrame([], "doc_id BIGINT, text STRING")
     labels = spark.createDataFrame([], "doc_id BIGINT, quality INT, toxic INT")
