@@ -45,6 +45,27 @@ URL_RULES = (
     Rule("com", "/de/", "block"),
 )
 
+# Suffixes of several parts under which unrelated owners register their sites.
+PUBLIC_SUFFIXES = tuple(
+    f"{second}.{top}"
+    for top, seconds in {
+        "ar": "com edu gob gov net org", "at": "ac co gv or", "au": "asn com edu gov id net org",
+        "br": "art blog com edu eco gov ind net org", "cn": "ac com edu gov net org", "co": "com edu gov net org",
+        "eg": "com edu gov net org", "es": "com edu gob nom org", "fr": "asso com gouv nom", "hk": "com edu gov idv net org",
+        "hu": "co info org", "id": "ac co go my or sch web", "il": "ac co gov muni net org",
+        "in": "ac co edu firm gen gov ind net nic org res", "it": "edu gov", "jp": "ac ad co ed go gr lg ne or",
+        "ke": "ac co go ne or", "kr": "ac co go ne or pe re", "mx": "com edu gob net org", "my": "com edu gov name net org",
+        "ng": "com edu gov net org", "nz": "ac co geek gen govt iwi maori net org school", "pe": "com edu gob net nom org",
+        "ph": "com edu gov net org", "pk": "com edu gov net org", "pl": "com edu gov info net org waw",
+        "pt": "com edu gov org", "ro": "com info org", "ru": "com msk net org pp spb", "sa": "com edu gov net org",
+        "sg": "com edu gov net org", "th": "ac co go in net or", "tr": "bel com edu gen gov k12 net org web",
+        "tw": "com edu gov idv net org", "ua": "com edu gov in kiev net org", "uk": "ac co gov ltd me net nhs org plc police sch",
+        "ve": "co com edu gob net org", "vn": "com edu gov net org", "za": "ac co gov net nom org web",
+        "com": "blogspot herokuapp", "io": "github gitlab", "app": "netlify vercel web", "dev": "pages workers",
+    }.items()
+    for second in seconds.split()
+)
+
 
 def tokenizer_path() -> str:
     """The tokenizer of the training corpus, in the folder TOKENIZER_DIR names."""
@@ -71,7 +92,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcomes = labels.select(
         F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad")
     )
-    return url_reputation.judge_urls(table(spark, tables_dir, "pages"), outcomes, URL_RULES)
+    pages = table(spark, tables_dir, "pages")
+    return url_reputation.judge_urls(pages, outcomes, URL_RULES, public_suffixes=PUBLIC_SUFFIXES)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

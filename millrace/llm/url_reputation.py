@@ -59,16 +59,28 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Co
     return name, verdict
 
 
-def domain_parts(host: Column) -> tuple[Column, Column]:
+def domain_parts(host: Column, public_suffixes: Sequence[str] = ()) -> tuple[Column, Column]:
     """Suffix and registered domain of a host, without user, port and final dot.
-    An IPv4 address is its own suffix and domain."""
+
+    The suffix is the longest of ``public_suffixes`` that fits, else the last
+    part, and the domain has one part more. ``public_suffixes`` lists suffixes
+    of several parts, such as ``co.uk``; a few hundred suit the expression. An
+    IPv4 address is its own suffix and domain.
+    """
     name = F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
     address = name.rlike(r"^[0-9]+(\.[0-9]+){3}$")
     suffix, domain = F.substring_index(name, ".", -1), F.substring_index(name, ".", -2)
+    for parts in sorted({s.count(".") + 1 for s in public_suffixes}):
+        longer = F.substring_index(name, ".", -parts)
+        fits = longer.isin([s for s in public_suffixes if s.count(".") + 1 == parts])
+        suffix = F.when(fits, longer).otherwise(suffix)
+        domain = F.when(fits, F.substring_index(name, ".", -parts - 1)).otherwise(domain)
     return F.when(address, name).otherwise(suffix), F.when(address, name).otherwise(domain)
 
 
-def reputation(outcomes: DataFrame, z: float = 1.645) -> tuple[DataFrame, DataFrame, DataFrame]:
+def reputation(
+    outcomes: DataFrame, public_suffixes: Sequence[str] = (), z: float = 1.645
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Posterior bad rates from labelled pages (``host``, ``bad`` 0/1).
 
     Returns one table each for hosts, registered domains and suffixes: ``host``,
@@ -76,7 +88,7 @@ def reputation(outcomes: DataFrame, z: float = 1.645) -> tuple[DataFrame, DataFr
     (its lower bound, ``z`` posterior deviations below). Rows without host or
     outcome are left out; no rows give empty tables.
     """
-    suffix, domain = domain_parts(F.col("host"))
+    suffix, domain = domain_parts(F.col("host"), public_suffixes)
     hosts = stored(
         outcomes.where("host is not null and bad is not null")
         .groupBy("host")
@@ -121,22 +133,25 @@ def _shrunk(units: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], limit: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], limit: float = 0.5, public_suffixes: Sequence[str] = ()
+) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``.
 
     ``outcomes`` holds ``page_id`` and ``bad`` (0/1) for labelled pages. An
     explicit rule decides where one fits. Elsewhere a page is blocked when
     ``bad_rate_low`` exceeds ``limit``: that of its host, or of the domain or
     else the suffix where the host has no labelled pages. URLs without a host,
-    or with an unknown suffix, are allowed. Repeated pages are judged each time.
+    or with an unknown suffix, are allowed. ``public_suffixes`` are those of
+    several parts (see ``domain_parts``). Repeated pages are judged each time.
     Columns besides ``page_id`` and ``url`` are not read.
     """
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labelled = parsed.join(outcomes.select("page_id", "bad"), "page_id").where("host != ''")
-    suffix, domain = domain_parts(F.col("host"))
+    suffix, domain = domain_parts(F.col("host"), public_suffixes)
     rated = parsed.withColumn("suffix", suffix).withColumn("domain", domain)
     levels = ("host", "domain", "suffix")
-    for level, rates in zip(levels, reputation(labelled.select("host", "bad"))):
+    for level, rates in zip(levels, reputation(labelled.select("host", "bad"), public_suffixes)):
         own = F.struct("bad_rate", "bad_rate_low").alias(f"{level}_rates")
         rated = rated.join(rates.select(level, own), level, "left")
     rates = F.coalesce(*(F.col(f"{level}_rates") for level in levels))

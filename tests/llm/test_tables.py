@@ -72,6 +72,23 @@ def test_hosts_without_labels_are_judged_by_domain_then_suffix(spark):
     assert len(judged) == pages.count()
 
 
+def test_sites_under_a_public_suffix_have_their_own_rates(spark):
+    hosts = ["a.shop.co.uk", "shop.co.uk", "co.uk", "x.uk", "a.b.example.com", "me.city.kawasaki.jp", "localhost", "10.0.0.1:80"]
+    suffix, domain = url_reputation.domain_parts(url_reputation.F.col("host"), ["co.uk", "city.kawasaki.jp"])
+    parts = spark.createDataFrame([(h,) for h in hosts], "host STRING").select(suffix, domain).collect()
+    assert [tuple(p) for p in parts] == [
+        ("co.uk", "shop.co.uk"), ("co.uk", "shop.co.uk"), ("co.uk", "co.uk"), ("uk", "x.uk"), ("com", "example.com"),
+        ("city.kawasaki.jp", "me.city.kawasaki.jp"), ("localhost", "localhost"), ("10.0.0.1", "10.0.0.1"),
+    ]
+    seen = [(f"http://h{i % 8}.bad.co.uk/{i}", 1) for i in range(400)]
+    seen += [(f"http://h{i % 8}.site{i % 5}.co.uk/{i}", 0) for i in range(400)]
+    new = {"http://new.bad.co.uk/": "block", "http://new.site1.co.uk/": "allow", "http://other.co.uk/": "allow"}
+    pages = spark.createDataFrame([*enumerate([u for u, _ in seen] + list(new))], "page_id BIGINT, url STRING")
+    outcomes = spark.createDataFrame([(i, bad) for i, (_, bad) in enumerate(seen)], "page_id BIGINT, bad INT")
+    judged = url_reputation.judge_urls(pages, outcomes, [], public_suffixes=["co.uk"]).where(f"page_id >= {len(seen)}")
+    assert [r.verdict for r in judged.orderBy("page_id").collect()] == list(new.values())
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer_file):
     docs = spark.createDataFrame([], "doc_id BIGINT, text STRING")
     labels = spark.createDataFrame([], "doc_id BIGINT, quality INT, toxic INT")
