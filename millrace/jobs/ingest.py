@@ -101,13 +101,15 @@ def api_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """API responses that hold one customer object, with nested fields as
-    top-level columns named with dots; other bodies give NULL fields."""
-    schema = (
-        "customer_id STRING, customer_name STRING, email STRING, region STRING, "
-        "address STRUCT<city: STRING, postal_code: STRING, geo: STRUCT<lat: DOUBLE, lon: DOUBLE>>, "
-        "tags ARRAY<STRING>, updated_at STRING"
+    """API responses that hold one object, a customer or a page of customers, with
+    nested fields as top-level columns named with dots. A page's customers stay a
+    list in ``data``; other bodies give NULL fields."""
+    customer = (
+        "customer_id: STRING, customer_name: STRING, email: STRING, region: STRING, "
+        "address: STRUCT<city: STRING, postal_code: STRING, geo: STRUCT<lat: DOUBLE, lon: DOUBLE>>, "
+        "tags: ARRAY<STRING>, updated_at: STRING, loyalty_tier: STRING"
     )
+    schema = f"{customer}, data: ARRAY<STRUCT<{customer}>>, page: BIGINT, has_more: BOOLEAN"
     payloads = _payloads(spark, tables_dir).select("request_id", "status_code", "body")
     return api.flatten_json(payloads, "body", T.StructType.fromDDL(schema))
 

@@ -177,6 +177,29 @@ def test_ingest_api_matches_python_json(spark, data_root, scale):
     assert got == _sorted(expected_customers(tables))
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_flatten_json_keeps_customers_and_pages(spark, data_root, scale):
+    def customer(obj):
+        geo = (obj.get("address") or {}).get("geo")
+        address = obj.get("address") and (obj["address"]["city"], obj["address"]["postal_code"], geo and (geo["lat"], geo["lon"]))
+        number = obj.get("customer_id")
+        return (None if number is None else str(number), *(obj.get(k) for k in ("customer_name", "email", "region")),
+                address, obj.get("tags"), obj.get("updated_at"), obj.get("loyalty_tier"))
+
+    tables, want = f"{data_root}/{scale}", []
+    for rid, status, body in _payload_rows(tables):
+        value = _body(200, body)
+        value = value if isinstance(value, dict) else {}
+        *first, address, tags, updated, tier = customer(value)
+        city, code, geo = address or (None, None, None)
+        data = value.get("data")
+        want.append((rid, status, *first, city, code, *(geo or (None, None)), tags, updated, tier,
+                     data if data is None else [customer(c) for c in data], value.get("page"), value.get("has_more")))
+    rows = ingest.flatten_json(spark, tables)
+    assert rows.columns[-5:] == ["updated_at", "loyalty_tier", "data", "page", "has_more"]
+    assert any(w[-3] for w in want) and _sorted(rows.collect()) == _sorted(want)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_ingest_customers_api_manifest(spark, data_root, scale):
     tables = f"{data_root}/{scale}"
