@@ -8,6 +8,9 @@ return the columns of the table ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,26 @@ from millrace.llm import jobs, mixing, near_duplicates, packing, repeated_text,
 from millrace.llm.frames import stored
 from millrace.llm.token_ids import read_tokenizer
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# The columns that stages read or replace; all others pass through untouched.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def passes_columns(stage: Stage) -> Stage:
+    """Give other columns neutral names during a stage, so that none clashes with
+    a column that the stage adds for itself."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in COLUMNS}
+        done = stage(spark, docs.withColumnsRenamed(others), sf_dir)
+        return done.withColumnsRenamed({new: c for c, new in others.items()})
+
+    return run
+
 
+@passes_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     labels = table(spark, sf_dir, "labels").where(~toxicity.held_out(F.col("doc_id")))
@@ -24,11 +46,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_texts(docs, machine).where("score < 0.5").select(*docs.columns)
 
 
+@passes_columns
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group."""
     return near_duplicates.keep_first_of_groups(docs, words=3, k=3)
 
 
+@passes_columns
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that occur more than once."""
     cut = repeated_text.remove_repeats(docs, as_text=True)
@@ -38,6 +62,7 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     ))
 
 
+@passes_columns
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their target words."""
     mix = stored(mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS, jobs.MOST_COPIES), "mix")
