@@ -82,8 +82,11 @@ def solve_tilts(classes: DataFrame, sources: DataFrame, most: float, steps: int
             if not s["open"]:
                 continue
             miss = r.words - s["goal"]
+            if abs(miss) <= 1e-5 * max(1.0, s["goal"]):
+                s["open"] = False  # the tilt that reached the target stays
+                continue
             s["low" if miss < 0 else "high"] = s["tilt"]
-            s["open"] = s["open"] and abs(miss) > 1e-5 * max(1.0, s["goal"]) and s["high"] - s["low"] > 1e-9
+            s["open"] = s["high"] - s["low"] > 1e-9
             step = s["tilt"] - miss / r.slope if r.slope else np.inf
             s["tilt"] = step if s["low"] < step < s["high"] else (s["low"] + s["high"]) / 2
     return spark.createDataFrame([(k, s["tilt"], s["mean"]) for k, s in state.items()], fields)
