@@ -6,6 +6,7 @@ Each job is a function ``(spark, tables_dir) -> DataFrame`` over the tables
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.jobs.context import table, work_folder
 from millrace.llm import (
+    clustering,
     mixing,
     near_duplicates,
     packing,
@@ -24,6 +26,7 @@ from millrace.llm import (
     url_reputation,
     vector_search,
 )
+from millrace.llm.frames import stored
 from millrace.llm.token_ids import read_tokenizer
 from millrace.llm.url_reputation import Rule
 
@@ -142,3 +145,20 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     token_output.write_tokens(docs, read_tokenizer(tokenizer_path()), end_id=2, folder=folder)
     return token_output.read_tokens(spark, folder)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every 64-dimensional vector after five rounds around 40 centroids,
+    with its squared distance, the summed distances of its cluster and of all
+    clusters (at most the greatest BIGINT), and a digest of its centroid."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    found = clustering.cluster_vectors(vectors, clusters=40, rounds=5, length=64, scale=256, seed="2")
+    members = stored(found.members, "cluster-members")
+    sums = members.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)"))).collect()
+    total, most = sum(int(s) for _, s in sums), 2**63 - 1
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    rows = [(c, min(int(s), most), min(total, most), digests[c]) for c, s in sums]
+    fields = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    return members.join(F.broadcast(spark.createDataFrame(rows, fields)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
