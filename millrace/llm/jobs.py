@@ -21,6 +21,7 @@ from millrace.llm import (
     quality,
     repeated_text,
     sharding,
+    source_divergence,
     token_output,
     toxicity,
     url_reputation,
@@ -88,6 +89,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, MOST_COPIES)
 
 
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source differs from the others of its language, and in which terms."""
+    return source_divergence.audit_sources(table(spark, tables_dir, "documents"), fewest=10, top=10)
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on every page's URL. A page is bad where the label row of its id
     says so: low quality or toxic."""
