@@ -94,11 +94,10 @@ def kept_terms(docs: DataFrame, fewest: int, digest_bits: int = 64) -> tuple[Dat
     written = stored(counted.withColumn("digest", digest), "terms")
     counts, kept = _kept(written, F.lit(None).cast("string"), fewest)
 
-    def texts() -> DataFrame:
-        used = written.join(kept.select("digest").distinct(), "digest", "left_semi")
-        return used.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last"))
-
-    names = stored(texts(), "term-texts")
+    # A written table has a known size, so Spark broadcasts it while it is small.
+    used = written.join(stored(kept.select("digest").distinct(), "kept-digests"), "digest", "left_semi")
+    texts = used.select("digest", "term").distinct()  # a hash aggregation, unlike the next one
+    names = stored(texts.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "term-texts")
     shared = names.where("term != last").select("digest", F.lit(True).alias("shared"))
     if not shared.isEmpty():
         marked = written.join(shared, "digest", "left")
