@@ -20,6 +20,7 @@ from millrace.llm import (
     packing,
     quality,
     repeated_text,
+    repeated_words,
     sharding,
     source_divergence,
     token_output,
@@ -117,6 +118,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without 20-word sequences that occurred earlier, as a digest."""
+    cut = repeated_words.remove_repeated_words(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 ids, each ended by id 1."""
     return packing.pack_documents(

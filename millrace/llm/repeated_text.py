@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import shuffle_partitions, stored
+from millrace.llm.recurring import may_recur, recurring_hashes, sliding
 from millrace.llm.texts import text_slices
 
 LENGTH = 200
@@ -32,11 +33,6 @@ STARTS = LENGTH - GRAM + 1
 # it, and CORE bytes that end with its gram for those that start earlier.
 CORE = 100
 FAR = LENGTH - CORE
-# Anchor grams that occur once cannot belong to a repeated string. They are
-# dropped by a bitmap of this many bits, so its size never grows with the
-# corpus; a bitmap that fills up lets more anchors through and loses none.
-FILTER_BITS = 28
-FILTER_BLOCKS = 256
 # Anchors whose suffixes are compared at once in a task, at least.
 CHUNK = 50_000
 
@@ -56,26 +52,26 @@ def _range_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes * MIX[2]
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every ``width`` successive values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = pick(values[:-step], values[step:])
-        done += step
-    return values
-
-
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all anchors in one text and the hashes of their grams."""
+def anchors(data: np.ndarray) -> np.ndarray:
+    """Places of all anchors in one text."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64)
     grams = _range_hashes(data, GRAM)
-    least = _sliding(grams, STARTS, np.minimum)
+    least = sliding(grams, STARTS, np.minimum)
     edge = np.zeros(STARTS - 1, np.uint64)
-    chosen = _sliding(np.concatenate((edge, least, edge)), STARTS, np.maximum) == grams
-    places = np.flatnonzero(chosen)
-    return places, grams[places]
+    return np.flatnonzero(sliding(np.concatenate((edge, least, edge)), STARTS, np.maximum) == grams)
+
+
+def cores(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the cores of one text start, and their hashes. The last bit tells
+    those that end with an anchor's gram from those that start with it."""
+    places = anchors(data)
+    if not len(places):
+        return places, np.zeros(0, np.uint64)
+    hashes = _range_hashes(data, CORE) & ~np.uint64(1)
+    late = places - (CORE - GRAM)
+    places, late = places[places + CORE <= len(data)], late[late >= 0]
+    return np.concatenate((places, late)), np.concatenate((hashes[places], hashes[late] | np.uint64(1)))
 
 
 def _each_text(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -85,49 +81,32 @@ def _each_text(texts: pa.Array) -> Iterator[np.ndarray]:
         yield data[start:end]
 
 
-def repeated_grams(texts: DataFrame) -> np.ndarray:
-    """Bitmap of the hashes of anchor grams that occur more than once."""
+def repeated_cores(texts: DataFrame) -> np.ndarray:
+    """Bitmap of the hashes of cores that occur more than once; the others cannot
+    belong to a repeated string."""
 
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in text_slices(batches):
-            found = np.concatenate([np.zeros(0, np.uint64), *(anchors(t)[1] for t in _each_text(part))])
-            grams, counts = np.unique(found, return_counts=True)
+            found = np.concatenate([np.zeros(0, np.uint64), *(cores(t)[1] for t in _each_text(part))])
+            found, counts = np.unique(found, return_counts=True)
             counts = pa.array(np.minimum(counts, 2).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), counts], ["gram", "seen"])
-
-    def bitmaps(block: pa.Table) -> pa.Table:
-        bits = np.zeros((1 << FILTER_BITS) // FILTER_BLOCKS, bool)
-        bits[block.column("gram").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS) & np.uint64(len(bits) - 1)] = True
-        return pa.table({"block": block.column("block").slice(0, 1), "bits": [np.packbits(bits).tobytes()]})
-
-    counted = texts.select("text").mapInArrow(hashes, "gram long, seen int").groupBy("gram").agg(F.sum("seen").alias("seen"))
-    several = counted.where("seen > 1").select("gram", F.shiftrightunsigned("gram", 56).cast("int").alias("block"))
-    # Only the filter's own bit per gram travels on, so a block never exceeds its share of the filter.
-    several = several.groupBy("block", F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("bit")).agg(F.first("gram").alias("gram"))
-    rows = several.select("block", "gram").groupBy("block").applyInArrow(bitmaps, "block int, bits binary").collect()
-    whole = np.zeros((FILTER_BLOCKS, (1 << FILTER_BITS) // FILTER_BLOCKS // 8), np.uint8)
-    for row in rows:
-        whole[row.block] = np.frombuffer(row.bits, np.uint8)
-    return whole.ravel()
-
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), counts], ["hash", "seen"])
 
-def _passes(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    bit = grams >> np.uint64(64 - FILTER_BITS)
-    return (bitmap[bit >> np.uint64(3)] >> (np.uint8(7) - (bit & np.uint64(7)).astype(np.uint8))) & 1 > 0
+    return recurring_hashes(texts.select("text").mapInArrow(hashes, "hash long, seen int"))
 
 
-SUFFIX_FIELDS = "core long, suffix binary, before binary, text_key long, place int, length int, known boolean"
+SUFFIX_FIELDS = "core long, suffix binary, before binary, text_key binary, place int, length int, known boolean"
 
 
 SUFFIX_SCHEMA = pa.schema(
-    [("core", pa.int64()), ("suffix", pa.binary()), ("before", pa.binary()), ("text_key", pa.int64()),
+    [("core", pa.int64()), ("suffix", pa.binary()), ("before", pa.binary()), ("text_key", pa.binary()),
      ("place", pa.int32()), ("length", pa.int32()), ("known", pa.bool_())]
 )
 
 
-def _spread(key: int, place: int) -> int:
+def _spread(key: bytes, place: int) -> int:
     """A core of its own for a row that needs no comparison."""
-    return (key * 0x9E3779B97F4A7C15 + place * 0xC2B2AE3D27D4EB4F) % (1 << 64) - (1 << 63)
+    return (int.from_bytes(key[:8]) * 0x9E3779B97F4A7C15 + place * 0xC2B2AE3D27D4EB4F) % (1 << 64) - (1 << 63)
 
 
 def anchor_suffixes(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
@@ -144,25 +123,24 @@ def anchor_suffixes(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in text_slices(batches):
             out: list[tuple] = []
-            first: dict[tuple[bool, bytes], int] = {}
+            first: dict[tuple[int, bytes], int] = {}
             for key, text in zip(rows.column("text_key").to_pylist(), _each_text(part)):
-                places, grams = anchors(text)
-                places = places[_passes(shared.value, grams)]
-                if not len(places):
+                starts, hashes = cores(text)
+                repeated = may_recur(shared.value, hashes)
+                if not repeated.any():
                     continue
-                cores, raw = _range_hashes(text, CORE).view(np.int64), text.tobytes()
-                for late, starts in ((False, places), (True, places - (CORE - GRAM))):
-                    for s in starts[(starts >= 0) & (starts + CORE <= len(text))].tolist():
-                        around = (late, raw[s - FAR : s + LENGTH]) if s >= FAR and s + LENGTH <= len(raw) else None
-                        met = first.setdefault(around, len(out)) if around else len(out)
-                        if met < len(out):
-                            out.append((_spread(key, s), b"", b"", key, s, len(raw), True))
-                            if met >= 0:  # the first one is known to be repeated too
-                                out.append((_spread(*out[met][3:5]), b"", b"", *out[met][3:6], True))
-                                first[around] = -1
-                            continue
-                        suffix, before = raw[s + CORE : s + LENGTH], raw[max(0, s - FAR) : s][::-1]
-                        out.append((int(cores[s]) ^ late, suffix, before, key, s, len(raw), False))
+                raw = text.tobytes()
+                for s, core in zip(starts[repeated].tolist(), hashes[repeated].view(np.int64).tolist()):
+                    around = (core & 1, raw[s - FAR : s + LENGTH]) if s >= FAR and s + LENGTH <= len(raw) else None
+                    met = first.setdefault(around, len(out)) if around else len(out)
+                    if met < len(out):
+                        out.append((_spread(key, s), b"", b"", key, s, len(raw), True))
+                        if met >= 0:  # the first one is known to be repeated too
+                            out.append((_spread(*out[met][3:5]), b"", b"", *out[met][3:6], True))
+                            first[around] = -1
+                        continue
+                    suffix, before = raw[s + CORE : s + LENGTH], raw[max(0, s - FAR) : s][::-1]
+                    out.append((core, suffix, before, key, s, len(raw), False))
             if out:
                 arrays = [pa.array(values, field.type) for values, field in zip(zip(*out), SUFFIX_SCHEMA)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=SUFFIX_SCHEMA)
@@ -220,7 +198,7 @@ def repeated_ranges(suffixes: DataFrame) -> DataFrame:
         hit, place = low >= 0, rows.column("place").to_numpy()
         return pa.RecordBatch.from_arrays(
             [
-                pa.array(rows.column("text_key").to_numpy()[hit]), pa.array((place - high)[hit].astype(np.int32)),
+                rows.column("text_key").combine_chunks().filter(pa.array(hit)), pa.array((place - high)[hit].astype(np.int32)),
                 pa.array((place - low + LENGTH)[hit].astype(np.int32)),
             ],
             ["text_key", "start", "stop"],
@@ -243,7 +221,7 @@ def repeated_ranges(suffixes: DataFrame) -> DataFrame:
 
     parts = shuffle_partitions(suffixes.sparkSession)
     spread = suffixes.repartition(parts, "core").sortWithinPartitions("core", "suffix")
-    return spread.mapInArrow(run, "text_key long, start int, stop int")
+    return spread.mapInArrow(run, "text_key binary, start int, stop int")
 
 
 def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
@@ -258,9 +236,10 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     table.
     """
     new = ["kept", "n_bytes", "n_removed", "n_spans", "text_key", "ranges"]
-    keyed = docs.drop(*new).withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    key = F.substring(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), 1, 16)
+    keyed = docs.drop(*new).withColumn("text_key", key)
     long_texts = keyed.where(F.octet_length("text") >= LENGTH).select("text_key", "text")
-    found = repeated_ranges(anchor_suffixes(long_texts, repeated_grams(long_texts)))
+    found = repeated_ranges(anchor_suffixes(long_texts, repeated_cores(long_texts)))
     merged = found.groupBy("text_key", "start").agg(F.max("stop").alias("stop"))
     lists = stored(merged.groupBy("text_key").agg(F.collect_list(F.struct("start", "stop")).alias("ranges")), "repeats")
     columns = [c for c in keyed.columns if c != "text_key"]
