@@ -1,7 +1,7 @@
 """Compress token ids by context mixing and range coding.
 
 Ids are cut into blocks that are coded independently: each starts again from the
-same model and carries a checksum, so a damaged block costs no other. Three
+same model and carries a checksum, so a damaged block leaves the others readable. Three
 predictions are mixed for every id: what followed the last two ids before
 (order 2), what followed the last one (order 1), and how frequent each id is in
 the segment (order 0). The weights adapt to how often the first two have been
@@ -15,14 +15,14 @@ import zlib
 import numpy as np
 
 BLOCK = 2048
-MAGIC = b"MID2"
-LIMIT = 1 << 16  # greatest id, exclusive
+MAGIC = b"MID3"
+LIMIT = 1 << 16  # greatest id, exclusive; larger vocabularies are refused
 
 WEIGHT = np.uint64(12)  # bits of a prediction's weight
 SHARE = np.uint64(18)  # bits of an id's share in the segment
 WORD = np.uint64(32)
 SMALL = np.uint64(1 << 32)
-SLOTS = 10  # bits of a hashed context
+SLOTS = 9  # bits of a hashed context
 MOST = 64_000  # greatest sum of the learned weights, in 1/65536
 
 
@@ -155,13 +155,14 @@ def encode_ids(ids: np.ndarray) -> bytes:
     return MAGIC + np.concatenate(head).astype("<u4").tobytes() + packed + kept.astype("<u4").tobytes()
 
 
-def decode_ids(segment: bytes) -> np.ndarray:
-    """Ids of a segment. Raises ValueError if it or one of its blocks is damaged."""
+def decode_ids(segment: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a segment, and which of them are wrong because their block is damaged.
+    Raises ValueError if what all blocks share is damaged."""
     if bytes(segment[:4]) != MAGIC:
         raise ValueError("not a segment of token ids")
     total, size = np.frombuffer(segment, "<u4", 2, 4).tolist()
     if not total:
-        return np.zeros(0, np.uint32)
+        return np.zeros(0, np.uint16), np.zeros(0, bool)
     steps, lanes = min(BLOCK, total), -(-total // BLOCK)
     used, crcs = np.frombuffer(segment, "<u4", lanes * 2, 12).reshape(lanes, 2).astype(np.int64).T
     at = 12 + lanes * 8
@@ -173,7 +174,5 @@ def decode_ids(segment: bytes) -> np.ndarray:
     words = np.frombuffer(segment, "<u4", int(used.sum()), at + size).copy()
     ids = _decode_lanes(words, np.cumsum(used) - used, shares, steps)
     table = np.ascontiguousarray(ids.T)
-    for block, row in enumerate(table):
-        if zlib.crc32(row.astype("<u4")) != crcs[block]:
-            raise ValueError(f"block {block} is damaged")
-    return table.ravel()[:total]
+    damaged = np.array([zlib.crc32(row.astype("<u4")) for row in table]) != crcs
+    return table.ravel()[:total], np.repeat(damaged, steps)[:total]

@@ -63,7 +63,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> N
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the files, from their decoded ids: ``doc_id``, ``start``
     (ids of all documents before it), ``n_tokens`` and ``ids_crc32``, the CRC-32
-    of its ids as little-endian 32-bit integers. Damaged blocks raise an error."""
+    of its ids as little-endian 32-bit integers; NULL if a block of the document is
+    damaged. Damage to what a whole segment shares raises an error."""
     segments = spark.read.parquet(folder)
     kind = segments.schema["doc_ids"].dataType.elementType.simpleString()
 
@@ -71,14 +72,16 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 part, before, doc_ids, sizes, payload = (batch.column(c)[row] for c in names)
-                raw = memoryview(decode_ids(payload.as_buffer()).astype("<u4")).cast("B")
+                ids, damaged = decode_ids(payload.as_buffer())
+                raw, wrong = memoryview(ids.astype("<u4")).cast("B"), np.concatenate(([0], np.cumsum(damaged)))
                 counts = sizes.values.to_numpy()
                 ends = np.cumsum(counts)
                 crcs = [zlib.crc32(raw[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), counts.tolist())]
+                lost = wrong[ends] > wrong[ends - counts]
                 starts = pa.array(ends - counts + before.as_py())
                 parts = pa.array(np.full(len(counts), part.as_py(), np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids.values, parts, starts, pa.array(counts), pa.array(crcs, pa.int64())],
+                    [doc_ids.values, parts, starts, pa.array(counts), pa.array(crcs, pa.int64(), mask=lost)],
                     ["doc_id", "part", "start", "n_tokens", "ids_crc32"],
                 )
 

@@ -122,8 +122,13 @@ def test_token_files_read_back(corpus, tokenizer_file, tmp_path):
 def test_id_coder_round_trip_and_damage():
     rng = np.random.default_rng(0)
     for ids in (np.zeros(0, int), np.array([65535]), np.zeros(9000, int), rng.integers(0, 65536, 9000), rng.zipf(1.3, 20_000) % 65536):
-        assert (id_coder.decode_ids(id_coder.encode_ids(ids)) == ids).all()
-    broken = bytearray(id_coder.encode_ids(rng.integers(0, 65536, 9000)))
+        read, damaged = id_coder.decode_ids(id_coder.encode_ids(ids))
+        assert (read == ids).all() and not damaged.any()
+    ids = rng.integers(0, 65536, 9000)
+    broken = bytearray(id_coder.encode_ids(ids))
+    broken[-50] ^= 1  # in the last block, which leaves the others readable
+    read, damaged = id_coder.decode_ids(bytes(broken))
+    assert set(np.flatnonzero(damaged)) == set(range(8192, 9000)) and (read[:8192] == ids[:8192]).all()
     broken[200] ^= 1
     with pytest.raises(ValueError, match="damaged"):
         id_coder.decode_ids(bytes(broken))
