@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from millrace.llm.texts import split_words
 
 # Words remembered by a worker before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 def read_tokenizer(path: str) -> str:
