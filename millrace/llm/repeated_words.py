@@ -4,7 +4,8 @@ Every window of ``WINDOW`` words has a key: the least hash among its shorter
 runs of ``GRAM`` words. Equal windows have equal keys, so the keys cut a corpus
 into shards that need not know of each other. Neighbouring windows with one key
 travel as one piece of text, and only if their key occurs more than once.
-Equal pieces are reduced to the first before they meet.
+Pieces of very frequent keys are cut into their windows, and equal ones are
+reduced to the first before they meet.
 
 Each shard builds a compressed FM-index over its pieces. The same pieces are
 then streamed against it by backward search, word by word from their end. That
@@ -107,20 +108,21 @@ def repeated_pieces(texts: DataFrame) -> DataFrame:
 
 def spread_hot_keys(pieces: DataFrame) -> DataFrame:
     """Cut the pieces of very frequent keys into single windows, each with a key of
-    its own text, so that one common passage does not fill a shard."""
+    its own text, and keep the first of equal ones, so that one common passage
+    does not fill a shard."""
     frequent = pieces.groupBy("shard").agg(F.count(F.lit(1)).alias("pieces")).where(F.col("pieces") > HOT_PIECES)
     marked = pieces.join(stored(frequent.select("shard", F.lit(True).alias("hot")), "frequent-keys"), "shard", "left")
     words = F.split("piece", " ")
     windows = F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: F.array_join(F.slice(words, i, WINDOW), " "))
     hot = marked.where("hot").select("doc_id", "text_key", "start", F.posexplode(windows).alias("place", "piece"))
-    hot = hot.select("doc_id", "text_key", (F.col("start") + F.col("place")).alias("start"), F.xxhash64("piece").alias("shard"), "piece")
+    place = F.struct("doc_id", "text_key", (F.col("start") + F.col("place")).alias("start"))
+    hot = hot.groupBy("piece").agg(F.min(place).alias("first")).select("first.*", F.xxhash64("piece").alias("shard"), "piece")
     return marked.where("hot IS NULL").select(*hot.columns).unionByName(hot)
 
 
 def first_windows(rows: pa.Table) -> np.ndarray:
     """Which windows of every piece occur nowhere earlier: bit ``i`` for window ``i``."""
-    words = split_words(rows.column("piece").combine_chunks().cast(pa.large_string()))
-    sizes, count = np.diff(words.starts), len(rows)
+    count = len(rows)
     # Documents in order, then places in them, make one number per word.
     docs = rows.select(["doc_id", "text_key"])
     order = pc.sort_indices(docs, [("doc_id", "ascending"), ("text_key", "ascending")], null_placement="at_start").to_numpy()
@@ -130,6 +132,15 @@ def first_windows(rows: pa.Table) -> np.ndarray:
     rank[order[1:]] = np.cumsum((ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1]))
     place = (rank << 32) + rows.column("start").to_numpy()
 
+    # Of equal pieces only the first can hold first windows.
+    pieces = rows.column("piece").combine_chunks().dictionary_encode()
+    codes = pieces.indices.to_numpy()
+    order = np.lexsort((place, codes))
+    chosen = order[np.diff(codes[order], prepend=-1) != 0]
+    words = split_words(pieces.dictionary.cast(pa.large_string()))
+    sizes, all_kept = np.diff(words.starts), np.zeros(count, np.int64)
+    place, count = place[chosen], len(chosen)
+
     ends = words.starts[1:] + np.arange(count)  # where each piece's 0 stands
     symbols = np.zeros(len(words.codes) + count, np.int64)
     inside = np.ones(len(symbols), bool)
@@ -150,16 +161,18 @@ def first_windows(rows: pa.Table) -> np.ndarray:
             window = sizes[active] - 1 - step
             first = earliest[index.group[low[active]]] == place[active] + window
             kept[active] |= first.astype(np.int64) << window
-    return kept
+    all_kept[chosen] = kept
+    return all_kept
 
 
 def windows_to_keep(pieces: DataFrame) -> DataFrame:
     """The windows that occur nowhere earlier, as bits ``kept`` from ``start`` on."""
     kind = pieces.schema["doc_id"].dataType.simpleString()
 
-    def search(rows: pa.Table) -> pa.RecordBatch:
-        columns = [rows.column(c).combine_chunks() for c in ("doc_id", "text_key", "start")]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(first_windows(rows))], ["doc_id", "text_key", "start", "kept"])
+    def search(rows: pa.Table) -> list[pa.RecordBatch]:
+        kept = first_windows(rows)
+        found = rows.select(["doc_id", "text_key", "start"]).append_column("kept", pa.array(kept)).filter(pa.array(kept > 0))
+        return found.combine_chunks().to_batches()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -171,13 +184,12 @@ def windows_to_keep(pieces: DataFrame) -> DataFrame:
             shard = rows.column("shard").to_numpy()
             cut = int(np.searchsorted(shard, shard[-1]))
             if cut:
-                yield search(rows.slice(0, cut))
+                yield from search(rows.slice(0, cut))
                 held = rows.slice(cut).combine_chunks().to_batches()
         if sum(map(len, held)):
-            yield search(pa.Table.from_batches(held))
+            yield from search(pa.Table.from_batches(held))
 
-    first = pieces.groupBy("shard", "piece").agg(F.min(F.struct("doc_id", "text_key", "start")).alias("first"))
-    placed = first.select("shard", "piece", "first.*").repartition(shuffle_partitions(pieces.sparkSession), "shard")
+    placed = pieces.repartition(shuffle_partitions(pieces.sparkSession), "shard")
     return placed.sortWithinPartitions("shard").mapInArrow(run, f"doc_id {kind}, text_key long, start long, kept long")
 
 
