@@ -5,17 +5,20 @@ per-day backfill, the daily upsert replay and the incremental aggregate.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import col, landing_date
-from millrace.jobs.context import ENV, RUN_TS, table, work_folder
+from millrace.jobs.context import RUN_DATE, RUN_TS, table, work_folder
 from millrace.jobs.curation import CURATED_DAILY_REVENUE_SQL, CURATED_FACT_SQL, TRIMMED_TXN_COLUMNS, curated_fact
 from millrace.operators import cleansing
 from millrace.operators import quality as q
-from millrace.plans import daily, incremental
+from millrace.plans import daily, fact_history, incremental
 from millrace.plans.curate import TRANSACTION_FULL_ORDER, curate_daily_revenue, curate_fact
+from millrace.plans.versioned_table import VersionedTable
+from millrace.sources import landing
 
 _FACT_GATE = f"""
 gate AS (
@@ -80,6 +83,41 @@ SELECT date, region, category, daily_revenue, transaction_count, unique_customer
 FROM ({CURATED_DAILY_REVENUE_SQL}) AS a
 """
 
+FACT_CHANGES_SQL = """
+WITH t AS (SELECT *, make_date(year, month, day) AS landed FROM txn_landing),
+c AS (SELECT *, make_date(year, month, day) AS landed FROM customer_snapshots),
+p AS (SELECT *, make_date(year, month, day) AS landed FROM product_catalog),
+days AS (SELECT landed AS d FROM t UNION SELECT landed FROM c UNION SELECT landed FROM p),
+tx AS (SELECT * FROM days JOIN t ON landed <= d QUALIFY row_number() OVER (
+  PARTITION BY d, transaction_id
+  ORDER BY updated_at DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST,
+           transaction_amount DESC NULLS LAST, quantity DESC NULLS LAST, transaction_date DESC NULLS LAST) = 1),
+cu AS (SELECT * FROM days JOIN c ON landed <= d QUALIFY row_number() OVER (
+  PARTITION BY d, customer_id
+  ORDER BY landed DESC, updated_at DESC NULLS LAST, customer_name DESC NULLS LAST, region DESC NULLS LAST) = 1),
+pr AS (SELECT * FROM days JOIN p ON landed <= d QUALIFY row_number() OVER (
+  PARTITION BY d, product_id ORDER BY landed DESC, product_name DESC NULLS LAST, category DESC NULLS LAST) = 1),
+states AS (
+  SELECT tx.d AS run_date, transaction_id,
+         row(tx.customer_id, tx.product_id, customer_name, product_name, category, transaction_amount, quantity,
+             transaction_date, region) AS state,
+         tx.customer_id, tx.product_id, customer_name, product_name, category, transaction_amount, quantity,
+         transaction_date, region, transaction_amount * quantity AS total_revenue
+  FROM tx LEFT JOIN cu ON cu.d = tx.d AND cu.customer_id = tx.customer_id
+  LEFT JOIN pr ON pr.d = tx.d AND pr.product_id = tx.product_id),
+steps AS (SELECT *, lag(state) OVER w AS before, row_number() OVER w AS n FROM states
+          WINDOW w AS (PARTITION BY transaction_id ORDER BY run_date))
+SELECT run_date, transaction_id, CASE WHEN n = 1 THEN 'insert' ELSE 'update' END AS change, customer_id, product_id,
+       customer_name, product_name, category, transaction_amount, quantity, transaction_date, region, total_revenue
+FROM steps WHERE n = 1 OR state IS DISTINCT FROM before
+"""
+
+# Fact rows that the daily run would not quarantine.
+VALID_FACT_ROWS = "transaction_id IS NOT NULL AND coalesce(transaction_amount BETWEEN 0 AND 1000000, true)"
+
+# Hash buckets of the stored transaction tables.
+FACT_BUCKETS = 16
+
 UPSERT_COLUMNS = (
     "transaction_id", "customer_id", "product_id", "transaction_amount", "quantity", "channel",
     "transaction_date", "updated_at",
@@ -129,26 +167,63 @@ def load_warehouses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def backfill_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact size and revenue after the daily run of every landing day, in one job."""
-    return incremental.backfill_totals(table(spark, tables_dir, "txn_landing"))
+def _stored_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated fact's history, computed once and kept."""
+    folder = work_folder(spark, "fact_history")
+    fact_history.fact_changes(*_tables(spark, tables_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
-def cleansed_by_day(txn: DataFrame) -> DataFrame:
-    """Each landing day's rows cleansed on their own: trimmed and without exact copies.
+def fact_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact rows that each landing day added or changed, for warehouses that
+    take over changes instead of the whole history."""
+    changes = fact_history.fact_changes(*_tables(spark, tables_dir))
+    return changes.select(*fact_history.CHANGE_COLUMNS)
 
-    The landing day is part of every row, so one distinct over all rows
-    drops exactly the copies within each day.
-    """
-    return cleansing.cleanse(txn, RUN_TS, ENV).drop("_ingestion_ts", "_source_env")
+
+def backfill_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact size and revenue after the daily run of every landing day. Each run's
+    fact follows from the one before it and the changes of its day."""
+    days = table(spark, tables_dir, "txn_landing").select(landing_date().alias("run_date")).distinct()
+    return fact_history.totals_by_day(_stored_changes(spark, tables_dir), days)
+
+
+def monthly_fact_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid fact of every month end, published as versions of one table that is
+    then set back to the version before the last. Reports what each version holds."""
+    changes = _stored_changes(spark, tables_dir)
+    month_end = F.last_day(landing_date()).alias("day")
+    ends = sorted(r.day for r in table(spark, tables_dir, "txn_landing").select(month_end).distinct().collect())
+    schema = fact_history.fact_as_of(changes, RUN_DATE).schema
+    published = VersionedTable(spark, work_folder(spark, "fact_transactions"), schema, "transaction_id", FACT_BUCKETS)
+    for day in ends:
+        published.replace(fact_history.fact_as_of(changes, day).where(VALID_FACT_ROWS))
+    if len(ends) > 1:
+        published.switch(published.versions()[-2])
+    reports = []
+    for version, day in enumerate(ends, 1):
+        totals = published.read(version).agg(F.count(F.lit(1)).alias("rows"), F.sum("total_revenue").alias("revenue"))
+        reports.append(totals.select(
+            F.lit(version).alias("version"), F.lit(day).alias("landed_until"), "rows",
+            F.col("revenue").cast("decimal(38,2)").alias("revenue"), F.lit(version == published.version).alias("is_current"),
+        ))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def upsert_fact_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-version transaction table after merging every landing day
-    into it by transaction_id, in landing order."""
-    txn = table(spark, tables_dir, "txn_landing")
-    merged = incremental.replay_upserts(cleansed_by_day(txn), "transaction_id", TRANSACTION_FULL_ORDER)
-    return merged.select(*[col(c) for c in UPSERT_COLUMNS])
+    into it by transaction_id, in landing order.
+
+    A day's rows are trimmed before they are merged. Exact copies need no step of
+    their own: the merge keeps one row per key.
+    """
+    base = work_folder(spark, "transactions_by_day")
+    txn = cleansing.trim_strings(table(spark, tables_dir, "txn_landing"))
+    landing.land_partitioned(txn, f"{base}/landed")
+    landed = landing.read_landing(spark, f"{base}/landed", schema=txn.schema)
+    target = VersionedTable(spark, f"{base}/latest", txn.schema, "transaction_id", FACT_BUCKETS)
+    incremental.merge_days(landed, target, TRANSACTION_FULL_ORDER)
+    return target.read().select(*[col(c) for c in UPSERT_COLUMNS])
 
 
 def incremental_daily_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,7 @@
 """Incremental maintenance of the curated tables as landing days arrive.
 
-* :func:`backfill_totals` replays the daily run for every landing day in one
-  job: each key's latest version only changes on days a better version
-  lands, so each day's fact size and revenue are running sums of per-key
-  changes instead of a full recomputation per day.
-* :func:`merge_latest` merges one day of cleansed rows into a
-  latest-version table by key (an upsert); merging a day again is a no-op.
+* :func:`merge_days` merges landing days one by one into a latest-version
+  table by key (an upsert); merging a day again is a no-op.
 * :func:`refresh_daily_revenue` rewrites the daily aggregate only for the
   sale dates whose fact rows changed with a new landing day.
 """
@@ -15,106 +11,29 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from millrace.functions.columns import col, landing_date, sale_date
-from millrace.operators.modeling import AGGREGATE_COLUMNS, revenue
-from millrace.operators.versioning import deduplicate_latest
-from millrace.plans.curate import TRANSACTION_VERSION_ORDER, curate_daily_revenue, curate_fact
+from millrace.operators.modeling import AGGREGATE_COLUMNS
+from millrace.plans.curate import LANDING_DAY, curate_daily_revenue, curate_fact
+from millrace.plans.versioned_table import VersionedTable
 
 
-def backfill_totals(transactions: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Per landing day d (ascending): the curated fact's row count and total
-    revenue when run over everything landed on or before d.
+def merge_days(landed: DataFrame, target: VersionedTable, order: Sequence[str]) -> dict[dt.date, int]:
+    """Merge each landing day of ``landed`` into ``target``, oldest first; returns how
+    many rows each day changed.
 
-    The fact has one row per key and its revenue is amount x quantity of the
-    key's latest version, so dimensions do not affect either figure. Steps:
-    reduce each key to its best version per landing day; take the running
-    best per key across days (a window over at most one row per key and
-    day); emit a change whenever the running best changes; sum the changes
-    per day; accumulate over days (one row per landing day).
+    ``landed`` should be stored by landing day, so that a merge reads only its own day.
+    A merge keeps the greater row of a key by ``order``. Merging the days in another
+    order, or one of them again, therefore ends in the same table.
     """
-    order = list(TRANSACTION_VERSION_ORDER)
-    version = F.struct(*[col(c).alias(c) for c in order], revenue().alias("__rev"))
-    per_day = transactions.groupBy(col(key).alias("__key"), landing_date().alias("__day")).agg(
-        F.max(version).alias("__best_today")
-    )
-    by_key = Window.partitionBy("__key").orderBy("__day")
-    running = per_day.withColumn(
-        "__best", F.max("__best_today").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("__prev", F.lag("__best").over(by_key))
-    changed = running.where(F.col("__prev").isNull() | ~F.col("__prev").eqNullSafe(F.col("__best")))
-    zero = F.lit(0).cast(T.DecimalType(29, 2))
-    deltas = changed.select(
-        "__day",
-        F.when(F.col("__prev").isNull(), 1).otherwise(0).alias("__new_key"),
-        (F.coalesce(F.col("__best.__rev"), zero) - F.coalesce(F.col("__prev.__rev"), zero)).alias("__rev_delta"),
-        (
-            F.col("__best.__rev").isNotNull().cast("int") - F.coalesce(F.col("__prev.__rev").isNotNull().cast("int"), F.lit(0))
-        ).alias("__present_delta"),
-    )
-    days = transactions.select(landing_date().alias("__day")).distinct()
-    per_day_delta = days.join(
-        deltas.groupBy("__day").agg(
-            F.sum("__new_key").alias("__keys"),
-            F.sum("__rev_delta").alias("__rev"),
-            F.sum("__present_delta").alias("__present"),
-        ),
-        "__day",
-        "left",
-    )
-    # One row per landing day: the running total runs over days, not data rows.
-    over_days = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = per_day_delta.select(
-        F.col("__day").alias("run_date"),
-        F.sum(F.coalesce("__keys", F.lit(0))).over(over_days).cast("long").alias("fact_rows"),
-        F.sum(F.coalesce("__rev", zero)).over(over_days).alias("__total"),
-        F.sum(F.coalesce("__present", F.lit(0))).over(over_days).alias("__n"),
-    )
-    return totals.select(
-        "run_date",
-        "fact_rows",
-        F.when(F.col("__n") > 0, F.col("__total")).cast(T.DecimalType(38, 2)).alias("total_revenue"),
-    )
-
-
-def merge_latest(
-    target: DataFrame | None, updates: DataFrame, key: str, order: Sequence[str]
-) -> DataFrame:
-    """Upsert ``updates`` into ``target`` by ``key``: insert new keys, replace
-    a row only by a greater one in ``order``. Merging the same rows again
-    changes nothing, and the result never depends on the order of merges."""
-    merged = updates if target is None else target.unionByName(updates)
-    return deduplicate_latest(merged, [key], order)
-
-
-def upsert_day(target_path: str | None, day_rows: DataFrame, new_path: str, key: str,
-               order: Sequence[str]) -> DataFrame:
-    """Merge one landing day's cleansed rows into the stored latest-version
-    table at ``target_path`` (None for an empty table) and write the result
-    as a new version at ``new_path``; returns the new version read back.
-
-    Writing a new version cuts the lineage and leaves the previous version
-    intact until the caller switches to the new one.
-    """
-    spark = day_rows.sparkSession
-    target = spark.read.parquet(target_path) if target_path else None
-    merge_latest(target, day_rows, key, order).write.mode("overwrite").parquet(new_path)
-    return spark.read.parquet(new_path)
-
-
-def replay_upserts(cleansed_days: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The latest-version table after merging every landing day in turn.
-
-    The merge keeps the greater version per key, so it is associative,
-    commutative and idempotent: merging the days one at a time in landing
-    order, in any other order, or all at once yields the same table. The
-    replay therefore runs as one aggregation over all days' cleansed rows,
-    with the same top-1-per-key plan as a single daily merge.
-    """
-    return deduplicate_latest(cleansed_days, [key], order)
+    parts = landed.select(*LANDING_DAY).distinct().collect()  # one row per calendar day
+    changed = {}
+    for year, month, day in sorted(map(tuple, parts)):
+        rows = landed.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+        changed[dt.date(year, month, day)] = target.merge(rows, order)
+    return changed
 
 
 def _date_set(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import landing_date
 from millrace.operators.modeling import daily_aggregates
+from millrace.plans import fact_history
 from millrace.plans import incremental as inc
 from millrace.plans.curate import curate_daily_revenue, curate_fact
 
@@ -69,8 +70,10 @@ def test_refresh_rewrites_only_touched_dates_and_matches_full_recompute(spark, t
 
 
 def test_backfill_matches_day_by_day_recompute(spark):
-    txn, _, _ = tables(spark)
-    got = {r.run_date: (r.fact_rows, r.total_revenue) for r in inc.backfill_totals(txn).collect()}
+    txn, cust, prod = tables(spark)
+    landed = txn.select(landing_date().alias("run_date")).distinct()
+    totals = fact_history.totals_by_day(fact_history.fact_changes(txn, cust, prod), landed)
+    got = {r.run_date: (r.fact_rows, r.total_revenue) for r in totals.collect()}
     rows = txn.collect()
     for day in sorted({dt.date(r.year, r.month, r.day) for r in rows}):
         landed = [r for r in rows if dt.date(r.year, r.month, r.day) <= day]

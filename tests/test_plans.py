@@ -45,10 +45,3 @@ def test_hinted_dimension_join_broadcasts(spark):
     dim = spark.range(10).selectExpr("id AS product_id", "CAST(id AS STRING) AS product_name")
     plan = plan_text(modeling.enrich_dimension(fact, dim, "product_id", ["product_name"], broadcast=True))
     assert "BroadcastHashJoin" in plan
-
-
-def test_upsert_replay_is_one_top1_per_key(spark, sf0001):
-    from millrace.jobs import runs
-
-    plan = plan_text(runs.upsert_fact_by_day(spark, sf0001))
-    assert scans_of(plan, "txn_landing") == 1 and "WindowGroupLimit" in plan

@@ -1,8 +1,15 @@
 """Daily-run jobs agree with SQL statements of their results."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.functions.columns import landing_date
 from millrace.jobs import runs
+from millrace.jobs.context import table
+from millrace.operators.versioning import deduplicate_latest
+from millrace.plans import incremental
+from millrace.plans.curate import TRANSACTION_FULL_ORDER, curate_fact
+from millrace.plans.versioned_table import VersionedTable
 from tests.support import assert_same, duck
 
 CASES = [
@@ -26,26 +33,31 @@ def test_upsert_replay_matches_latest_versions(spark, data_root, scale):
     assert_same(runs.upsert_fact_by_day(spark, tables), duck(tables), runs.UPSERTED_TRANSACTIONS_SQL)
 
 
-def test_daily_upserts_equal_replay_and_remerge_is_noop(spark, sf0001, tmp_path):
-    from pyspark.sql import functions as F
-
-    from millrace.functions.columns import landing_date
-    from millrace.jobs.context import table
-    from millrace.plans.curate import TRANSACTION_FULL_ORDER
-    from millrace.plans.incremental import replay_upserts, upsert_day
-
+def test_days_merged_one_by_one_equal_the_latest_versions(spark, sf0001, tmp_path):
     txn = table(spark, sf0001, "txn_landing")
-    cleansed = runs.cleansed_by_day(txn)
     days = [r[0] for r in txn.select(landing_date().alias("d")).distinct().orderBy("d").limit(6).collect()]
-    path = None
-    for i, day in enumerate(days):
-        rows = cleansed.where(landing_date() == F.lit(day))
-        upsert_day(path, rows, str(tmp_path / f"v{i}"), "transaction_id", TRANSACTION_FULL_ORDER)
-        path = str(tmp_path / f"v{i}")
-    first_days = cleansed.where(landing_date() <= F.lit(days[-1]))
-    want = replay_upserts(first_days, "transaction_id", TRANSACTION_FULL_ORDER)
-    got = spark.read.parquet(path).select(*want.columns)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    again = upsert_day(path, cleansed.where(landing_date() == F.lit(days[2])), str(tmp_path / "again"),
-                       "transaction_id", TRANSACTION_FULL_ORDER).select(*want.columns)
-    assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0
+    landed = txn.where(landing_date() <= F.lit(days[-1])).cache()
+    target = VersionedTable(spark, str(tmp_path / "latest"), txn.schema, "transaction_id", 4)
+    changed = incremental.merge_days(landed, target, TRANSACTION_FULL_ORDER)
+    assert list(changed) == days and all(changed.values()) and target.version == len(days)
+    want = deduplicate_latest(landed, ["transaction_id"], TRANSACTION_FULL_ORDER)
+    assert sorted(target.read().collect(), key=repr) == sorted(want.collect(), key=repr)
+    again = incremental.merge_days(landed.where(landing_date() == F.lit(days[2])), target, TRANSACTION_FULL_ORDER)
+    assert again == {days[2]: 0} and target.version == len(days)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_fact_changes_match_a_recompute_of_every_day(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    assert_same(runs.fact_change_feed(spark, tables), duck(tables), runs.FACT_CHANGES_SQL)
+
+
+def test_months_are_published_as_versions(spark, sf0001):
+    rows = runs.monthly_fact_versions(spark, sf0001).orderBy("version").collect()
+    tables = [table(spark, sf0001, t) for t in ("txn_landing", "customer_snapshots", "product_catalog")]
+    assert [r.version for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.version for r in rows if r.is_current] == [len(rows) - 1]
+    for r in (rows[0], rows[-1]):
+        landed = [df.where(landing_date() <= F.lit(r.landed_until)) for df in tables]
+        valid = curate_fact(*landed, runs.RUN_TS).where(runs.VALID_FACT_ROWS)
+        assert (r["rows"], r.revenue) == tuple(valid.agg(F.count(F.lit(1)), F.sum("total_revenue")).first())
