@@ -17,7 +17,7 @@ from millrace.operators.modeling import approx_daily_unique_customers as approx_
 from millrace.plans import curate
 from millrace.plans.catalog import register_partitioned
 from millrace.plans.publish import write_daily_revenue
-from millrace.sources import api, csv_text, landing, warehouse
+from millrace.sources import api, api_profile, csv_text, landing, warehouse
 
 LANDED_DAYS_SQL = "SELECT year, month, day, count(*) AS row_count FROM txn_landing GROUP BY year, month, day"
 
@@ -176,3 +176,8 @@ def write_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_daily_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily groups of the curated fact with an estimated distinct-customer count."""
     return approx_unique(curated_fact(spark, tables_dir))
+
+
+def api_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field path and JSON type in the API's records, with how many hold it and since when."""
+    return api_profile.field_profile(table(spark, tables_dir, "api_payloads"), work_folder(spark, "api_fields"))

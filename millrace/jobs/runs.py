@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.columns import col, landing_date
 from millrace.jobs.context import RUN_DATE, RUN_TS, table, work_folder
@@ -115,8 +116,8 @@ FROM steps WHERE n = 1 OR state IS DISTINCT FROM before
 # Fact rows that the daily run would not quarantine.
 VALID_FACT_ROWS = "transaction_id IS NOT NULL AND coalesce(transaction_amount BETWEEN 0 AND 1000000, true)"
 
-# Hash buckets of the stored transaction tables.
-FACT_BUCKETS = 16
+# Transactions in one bucket of a stored table, about.
+BUCKET_ROWS = 5_000_000
 
 UPSERT_COLUMNS = (
     "transaction_id", "customer_id", "product_id", "transaction_amount", "quantity", "channel",
@@ -167,6 +168,11 @@ def load_warehouses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _new_table(spark: SparkSession, purpose: str, schema: StructType, rows: int) -> VersionedTable:
+    """An empty table of transactions by transaction_id, with buckets for about ``rows`` of them."""
+    return VersionedTable(spark, work_folder(spark, purpose), schema, "transaction_id", 1 + rows // BUCKET_ROWS, new=True)
+
+
 def _stored_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated fact's history, computed once and kept."""
     folder = work_folder(spark, "fact_history")
@@ -195,7 +201,7 @@ def monthly_fact_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     month_end = F.last_day(landing_date()).alias("day")
     ends = sorted(r.day for r in table(spark, tables_dir, "txn_landing").select(month_end).distinct().collect())
     schema = fact_history.fact_as_of(changes, RUN_DATE).schema
-    published = VersionedTable(spark, work_folder(spark, "fact_transactions"), schema, "transaction_id", FACT_BUCKETS)
+    published = _new_table(spark, "fact_transactions", schema, changes.where("change = 'insert'").count())
     for day in ends:
         published.replace(fact_history.fact_as_of(changes, day).where(VALID_FACT_ROWS))
     if len(ends) > 1:
@@ -217,11 +223,11 @@ def upsert_fact_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     A day's rows are trimmed before they are merged. Exact copies need no step of
     their own: the merge keeps one row per key.
     """
-    base = work_folder(spark, "transactions_by_day")
+    folder = work_folder(spark, "transactions_by_day")
     txn = cleansing.trim_strings(table(spark, tables_dir, "txn_landing"))
-    landing.land_partitioned(txn, f"{base}/landed")
-    landed = landing.read_landing(spark, f"{base}/landed", schema=txn.schema)
-    target = VersionedTable(spark, f"{base}/latest", txn.schema, "transaction_id", FACT_BUCKETS)
+    landing.land_partitioned(txn, folder)
+    landed = landing.read_landing(spark, folder, schema=txn.schema)
+    target = _new_table(spark, "latest_transactions", txn.schema, txn.count())
     incremental.merge_days(landed, target, TRANSACTION_FULL_ORDER)
     return target.read().select(*[col(c) for c in UPSERT_COLUMNS])
 

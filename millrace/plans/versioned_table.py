@@ -9,12 +9,12 @@ going back to one only adds an entry. One job at a time may write to a table.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,11 @@ from millrace.functions.columns import col
 from millrace.operators.versioning import deduplicate_latest
 
 BUCKET = "__bucket"
-LOG_FIELDS = "entry int, version int, bucket int, folder string"
+LOG_FIELDS = "entry int, version int, folders string"
+
+
+def _folders(entry: Row) -> dict[int, str]:
+    return {int(bucket): folder for bucket, folder in json.loads(entry.folders).items()}
 
 
 @dataclass
@@ -30,7 +34,8 @@ class VersionedTable:
     """A table of rows with ``schema`` in ``buckets`` hash buckets of ``key``.
 
     Take enough buckets that one holds about as much as a task should read.
-    The number must stay the same for the life of a table.
+    The number must stay the same for the life of a table. ``new`` starts an empty
+    table at a ``root`` that holds none; otherwise the table there is opened.
     """
 
     spark: SparkSession
@@ -38,33 +43,36 @@ class VersionedTable:
     schema: T.StructType
     key: str
     buckets: int = 16
+    new: bool = False
 
     def __post_init__(self) -> None:
         self.entry, self.version, self.newest = 0, 0, 0
         self.folders: dict[int, str] = {}
-        rows = self._log()
-        if rows:
-            self.entry = max(r.entry for r in rows)
-            self.newest = max(r.version for r in rows)
-            current = [r for r in rows if r.entry == self.entry]
-            self.version = current[0].version
-            self.folders = {r.bucket: r.folder for r in current if r.folder}
-
-    def _log(self) -> list:
-        try:
-            return self.spark.read.schema(LOG_FIELDS).parquet(f"{self.root}/log").collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
+        if not self.new:
+            last = self._log()[-1]
+            self.entry, self.version, self.folders = last.entry, last.version, _folders(last)
+            self.newest = max(self.versions())
+
+    def _log(self) -> list[Row]:
+        """All entries, oldest first."""
+        rows = self.spark.read.schema(LOG_FIELDS).parquet(f"{self.root}/log").collect()
+        return sorted(rows, key=lambda r: r.entry)
+
+    def _entry_of(self, version: int) -> Row:
+        found = [r for r in self._log() if r.version == version]
+        if not found:
+            raise ValueError(f"the table has no version {version}")
+        return found[0]
 
     def _commit(self, version: int, folders: Mapping[int, str]) -> None:
         """Make ``folders`` the current version. The entry is one file, which
         appears whole or not at all."""
-        rows = [(version, b, f) for b, f in sorted(folders.items())] or [(version, -1, None)]
-        entry = self.spark.createDataFrame(rows, "version int, bucket int, folder string").coalesce(1)
-        # A stopped attempt may have left the entry's folder behind, but no file in it.
-        entry.write.mode("append").parquet(f"{self.root}/log/entry={self.entry + 1}")
+        entry = self.spark.range(1, numPartitions=1).select(
+            F.lit(version).alias("version"), F.lit(json.dumps(folders)).alias("folders")
+        )
+        # A stopped attempt may have left an entry's folder behind, but no file in it.
+        # The first entry must find nothing, lest a new table mixes with an old one.
+        entry.write.mode("append" if self.entry else "error").parquet(f"{self.root}/log/entry={self.entry + 1}")
         self.entry, self.version, self.folders = self.entry + 1, version, dict(folders)
         self.newest = max(self.newest, version)
 
@@ -87,24 +95,18 @@ class VersionedTable:
         """The rows of the current version, or of an earlier one by its number."""
         if version is None or version == self.version:
             return self._read(self.folders.values())
-        entries = [r for r in self._log() if r.version == version]
-        if not entries:
-            raise ValueError(f"the table has no version {version}")
-        first = min(r.entry for r in entries)
-        return self._read(r.folder for r in entries if r.entry == first and r.folder)
+        return self._read(_folders(self._entry_of(version)).values())
 
     def versions(self) -> list[int]:
         return sorted({r.version for r in self._log()})
 
     def switch(self, version: int) -> None:
         """Make an earlier version current again. No row is copied or computed."""
-        entries = [r for r in self._log() if r.version == version]
-        if not entries:
-            raise ValueError(f"the table has no version {version}")
-        first = min(r.entry for r in entries)
-        self._commit(version, {r.bucket: r.folder for r in entries if r.entry == first and r.folder})
+        self._commit(version, _folders(self._entry_of(version)))
 
     def touched_buckets(self, rows: DataFrame) -> set[int]:
+        if self.buckets == 1:
+            return {0}
         return {r[0] for r in rows.select(self._bucket().alias(BUCKET)).distinct().collect()}
 
     def replace(self, rows: DataFrame) -> int:

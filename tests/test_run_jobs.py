@@ -27,9 +27,8 @@ def test_job_matches_sql(spark, data_root, job, sql, scale):
     assert_same(job(spark, tables), duck(tables), sql)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_upsert_replay_matches_latest_versions(spark, data_root, scale):
-    tables = f"{data_root}/{scale}"
+def test_upserts_of_all_days_match_latest_versions(spark, odd):
+    tables = odd  # one merge per landing day takes minutes at any scale
     assert_same(runs.upsert_fact_by_day(spark, tables), duck(tables), runs.UPSERTED_TRANSACTIONS_SQL)
 
 
@@ -37,7 +36,7 @@ def test_days_merged_one_by_one_equal_the_latest_versions(spark, sf0001, tmp_pat
     txn = table(spark, sf0001, "txn_landing")
     days = [r[0] for r in txn.select(landing_date().alias("d")).distinct().orderBy("d").limit(6).collect()]
     landed = txn.where(landing_date() <= F.lit(days[-1])).cache()
-    target = VersionedTable(spark, str(tmp_path / "latest"), txn.schema, "transaction_id", 4)
+    target = VersionedTable(spark, str(tmp_path / "latest"), txn.schema, "transaction_id", 4, new=True)
     changed = incremental.merge_days(landed, target, TRANSACTION_FULL_ORDER)
     assert list(changed) == days and all(changed.values()) and target.version == len(days)
     want = deduplicate_latest(landed, ["transaction_id"], TRANSACTION_FULL_ORDER)

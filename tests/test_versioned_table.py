@@ -12,7 +12,7 @@ FIELDS = "k BIGINT, v INT, at INT"
 @pytest.fixture
 def store(spark, tmp_path):
     schema = T.StructType.fromDDL(FIELDS)
-    return lambda buckets=4: VersionedTable(spark, str(tmp_path / "t"), schema, "k", buckets)
+    return lambda buckets=4, new=False: VersionedTable(spark, str(tmp_path / "t"), schema, "k", buckets, new)
 
 
 def rows(df):
@@ -21,7 +21,7 @@ def rows(df):
 
 def test_merge_keeps_the_greatest_row_of_every_key(spark, store):
     days = [[(1, 5, 1), (2, 5, 1), (None, 1, 1)], [(1, 4, 2), (2, 9, 0), (3, 1, 1)], [(None, None, 9), (None, 2, None), (3, 1, 1)]]
-    table = store()
+    table = store(new=True)
     for day in days:
         table.merge(spark.createDataFrame(day, FIELDS), ["at", "v"])
     best = {}
@@ -37,7 +37,7 @@ def test_merge_keeps_the_greatest_row_of_every_key(spark, store):
 
 
 def test_merge_rewrites_only_touched_buckets(spark, store):
-    table = store(16)
+    table = store(16, new=True)
     table.merge(spark.range(200).select(F.col("id").alias("k"), F.lit(1).alias("v"), F.lit(1).alias("at")), ["at", "v"])
     before = dict(table.folders)
     update = spark.createDataFrame([(7, 2, 2)], FIELDS)
@@ -48,14 +48,14 @@ def test_merge_rewrites_only_touched_buckets(spark, store):
 
 
 def test_given_rows_win_without_an_order(spark, store):
-    table = store()
+    table = store(new=True)
     table.merge(spark.createDataFrame([(1, 9, 9), (2, 1, 1)], FIELDS))
     table.merge(spark.createDataFrame([(1, 0, 0)], FIELDS))
     assert rows(table.read()) == [(1, 0, 0), (2, 1, 1)]
 
 
 def test_versions_stay_readable_and_can_be_switched(spark, store):
-    table = store()
+    table = store(new=True)
     for n in range(3):
         assert table.replace(spark.createDataFrame([(k, n, n) for k in range(n)], FIELDS)) == n + 1
     table.switch(2)
@@ -65,10 +65,12 @@ def test_versions_stay_readable_and_can_be_switched(spark, store):
     assert again.replace(spark.createDataFrame([(5, 5, 5)], FIELDS)) == 4 and again.read(3).count() == 2
     with pytest.raises(ValueError, match="no version 9"):
         again.switch(9)
+    with pytest.raises(Exception, match="already exists"):
+        store(new=True).replace(spark.createDataFrame([], FIELDS))
 
 
 def test_a_stopped_write_is_never_seen(spark, store):
-    table = store()
+    table = store(new=True)
     table.merge(spark.createDataFrame([(1, 1, 1)], FIELDS), ["at", "v"])
     half = spark.createDataFrame([(1, 7, 7), (2, 7, 7)], FIELDS).withColumn("__bucket", F.lit(0))
     table._write(half)  # the files are there, but no entry names them
