@@ -25,7 +25,7 @@ from millrace.llm.texts import split_words, text_slices
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Bytes of text whose terms are counted together before they leave a task.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 16 << 20
 # Term rates of one language that a task compares at once, about.
 BLOCK_RATES = 1_000_000
 # Rates are whole billionths.
@@ -94,9 +94,8 @@ def kept_terms(docs: DataFrame, fewest: int, digest_bits: int = 64) -> tuple[Dat
     written = stored(counted.withColumn("digest", digest), "terms")
     counts, kept = _kept(written, F.lit(None).cast("string"), fewest)
 
-    # A written table has a known size, so Spark broadcasts it while it is small.
-    used = written.join(stored(kept.select("digest").distinct(), "kept-digests"), "digest", "left_semi")
-    texts = used.select("digest", "term").distinct()  # a hash aggregation, unlike the next one
+    # Texts are reduced to distinct ones inside each task, before anything else moves them.
+    texts = written.select("digest", "term").distinct().join(kept.select("digest").distinct(), "digest", "left_semi")
     names = stored(texts.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "term-texts")
     shared = names.where("term != last").select("digest", F.lit(True).alias("shared"))
     if not shared.isEmpty():
