@@ -2,8 +2,8 @@
 
 Counts travel under 64-bit digests of the terms, never under the terms. Tasks
 write their term counts once, with the text beside its digest, and counting
-reads every column but the text. Afterwards the least and the greatest text of
-each digest that matters are looked up. Where they differ, several terms share
+reads every column but the text. The least and the greatest text of each digest
+are found apart from that. Where they differ, several terms share
 the digest, and only its counts are split by text and taken again. The texts are
 joined to the few terms that reach the result.
 """
@@ -94,8 +94,8 @@ def kept_terms(docs: DataFrame, fewest: int, digest_bits: int = 64) -> tuple[Dat
     written = stored(counted.withColumn("digest", digest), "terms")
     counts, kept = _kept(written, F.lit(None).cast("string"), fewest)
 
-    # Texts are reduced to distinct ones inside each task, before anything else moves them.
-    texts = written.select("digest", "term").distinct().join(kept.select("digest").distinct(), "digest", "left_semi")
+    # Distinct texts first: each task sends a text once, and few rows are left to sort.
+    texts = written.select("digest", "term").distinct()
     names = stored(texts.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "term-texts")
     shared = names.where("term != last").select("digest", F.lit(True).alias("shared"))
     if not shared.isEmpty():
