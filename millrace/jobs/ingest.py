@@ -86,6 +86,15 @@ def ingest_products_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_csv_files(_csv_files(spark, tables_dir), target, RUN_TS)
 
 
+def infer_csv_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column types of the product CSV files, per file and over all of them, and
+    the records landed with the common types."""
+    from millrace.plans.ingest import land_csv_with_inferred_types
+
+    base = work_folder(spark, "inferred_products")
+    return land_csv_with_inferred_types(_csv_files(spark, tables_dir), f"{base}/landing", f"{base}/staging")
+
+
 def _payloads(spark, tables_dir):
     return table(spark, tables_dir, "api_payloads")
 

@@ -158,6 +158,18 @@ def _timestamp(run_ts: dt.datetime) -> Column:
     return F.lit(run_ts).cast("timestamp")
 
 
+def _missing_references(df: DataFrame, rule: Rule, name: str) -> DataFrame:
+    """One row: how many rows of ``df`` hold no value of the referenced column.
+
+    Rows are counted per key first, so a key that most rows share is one row
+    in the join.
+    """
+    keys = df.groupBy(col(rule.column).alias("__key")).agg(F.count(F.lit(1)).alias("__rows"))
+    parents = rule.params["ref"].select(col(str(rule.params["ref_column"])).alias("__parent")).distinct()
+    orphans = keys.join(parents, F.col("__key") == F.col("__parent"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias(name))
+
+
 def run_rules(df: DataFrame, rules: Sequence[Rule], run_ts: dt.datetime) -> DataFrame:
     """Evaluate rules in order over one table, one result row per rule.
 
@@ -170,34 +182,22 @@ def run_rules(df: DataFrame, rules: Sequence[Rule], run_ts: dt.datetime) -> Data
     )
     if not rules:
         return df.sparkSession.createDataFrame([], schema)
-    base = df
-    flags: dict[int, str] = {}
-    for i, rule in enumerate(rules):
-        if rule.rule_type != "referential":
-            continue
-        flag = fresh_name(base, f"ref_found_{i}")
-        key = fresh_name(base, f"ref_key_{i}")
-        parents = (
-            rule.params["ref"]
-            .select(col(str(rule.params["ref_column"])).alias(key))
-            .where(F.col(key).isNotNull())
-            .distinct()
-            .withColumn(flag, F.lit(True))
-        )
-        base = base.join(parents, col(rule.column) == F.col(key), "left").drop(key)
-        flags[i] = flag
-
     total = F.count(F.lit(1)).alias("__total")
     failed = []
     for i, rule in enumerate(rules):
+        if rule.rule_type == "referential":
+            continue
         if rule.rule_type == "unique":
             f = F.count(F.lit(1)) - F.count_distinct(present(df, rule.column))
-        elif rule.rule_type == "referential":
-            f = F.count_if(F.col(flags[i]).isNull())
         else:
             f = F.count_if(failing_row(df, rule))
         failed.append(f.cast("long").alias(f"__failed_{i}"))
-    counts = base.agg(total, *failed)
+    counts = df.agg(total, *failed)
+    for i, rule in enumerate(rules):
+        if rule.rule_type == "referential":
+            counts = counts.unionByName(_missing_references(df, rule, f"__failed_{i}"), allowMissingColumns=True)
+    # One row per pass over the table, each with its own counts: together they are one row.
+    counts = counts.agg(*(F.max(c).alias(c) for c in counts.columns))
 
     ts = _timestamp(run_ts)
     rows = [
