@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.context import RUN_TS, table, work_folder
-from millrace.plans import history, raw_dimensions
+from millrace.plans import dashboard, history, raw_dimensions
 from millrace.plans.curate import curate_fact
 from millrace.plans.publish import write_fact
 from millrace.sources import landing
@@ -99,3 +99,13 @@ def curate_fact_from_raw_sources(spark: SparkSession, tables_dir: str) -> DataFr
         dimensions.append(table(spark, tables_dir, name).unionByName(landed))
     fact = curate_fact(table(spark, tables_dir, "txn_landing"), *dimensions, RUN_TS)
     return write_fact(fact, f"{base}/fact_transactions")
+
+
+def dashboard_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, transactions and distinct customers per day, week and month, with
+    subtotals, of the valid sales curated from all raw sources."""
+    fact = curate_fact_from_raw_sources(spark, tables_dir)
+    valid = fact.where("transaction_id IS NOT NULL AND coalesce(transaction_amount BETWEEN 0 AND 1000000, true)")
+    folder = work_folder(spark, "dashboard")
+    dashboard.store_daily_figures(valid, folder)
+    return dashboard.period_figures(spark, folder)
