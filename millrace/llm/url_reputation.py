@@ -6,7 +6,8 @@ is shrunk towards the level above by a beta-binomial prior, whose strength is
 estimated from how much the level's units really differ. A host is blocked
 when the lower bound of its posterior bad rate lies above a limit, so hosts
 with few labelled pages are never blocked on thin evidence. A host without
-labelled pages is judged by its registered domain, or else by its suffix.
+labelled pages is judged by its registered domain, or else by its suffix, with a
+bound that also covers how much hosts of one domain and domains of one suffix differ.
 """
 
 from __future__ import annotations
@@ -85,8 +86,10 @@ def reputation(
 
     Returns one table each for hosts, registered domains and suffixes: ``host``,
     ``domain`` or ``suffix``, ``bad_rate`` (posterior mean) and ``bad_rate_low``
-    (its lower bound, ``z`` posterior deviations below). Rows without host or
-    outcome are left out; no rows give empty tables.
+    (a lower bound, ``z`` deviations below). The bound of a domain or suffix is
+    that of a host not seen yet: its rate varies with the average's own posterior
+    and with the priors of the levels below. Rows without host or outcome are
+    left out; no rows give empty tables.
     """
     suffix, domain = domain_parts(F.col("host"), public_suffixes)
     hosts = stored(
@@ -100,22 +103,29 @@ def reputation(
     total = hosts.agg(F.sum("bad") / F.sum("pages")).first()[0]
     if total is None:
         total = 0.5
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
-                       .withColumn("prior", F.lit(float(total))))
+    suffixes, among_suffixes = _shrunk(
+        hosts.groupBy("suffix").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
+        .withColumn("prior", F.lit(float(total))))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
-    domains = _shrunk(domains.join(suffixes.select("suffix", F.col("rate").alias("prior")), "suffix"))
-    judged = _shrunk(hosts.join(domains.select("domain", F.col("rate").alias("prior")), "domain"))
-    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("pages") + F.col("strength") + 1))
-    low = F.greatest(F.lit(0.0), F.col("rate") - z * deviation)
-    hosts, domains, suffixes = (
-        units.select(name, F.col("rate").alias("bad_rate"), low.alias("bad_rate_low"))
-        for name, units in (("host", judged), ("domain", domains), ("suffix", suffixes))
+    domains, among_domains = _shrunk(domains.join(suffixes.select("suffix", F.col("rate").alias("prior")), "suffix"))
+    judged, among_hosts = _shrunk(hosts.join(domains.select("domain", F.col("rate").alias("prior")), "domain"))
+
+    def rates(units: DataFrame, name: str, strength: float, *below: float) -> DataFrame:
+        """``below`` holds the priors' strengths of the levels between these units and a host."""
+        shares = 1 / (F.col("pages") + strength + 1) + sum(1 / (s + 1) for s in below)
+        deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) * shares)
+        low = F.greatest(F.lit(0.0), F.col("rate") - z * deviation)
+        return units.select(name, F.col("rate").alias("bad_rate"), low.alias("bad_rate_low"))
+
+    return (
+        rates(judged, "host", among_hosts),
+        rates(domains, "domain", among_domains, among_hosts),
+        rates(suffixes, "suffix", among_suffixes, among_domains, among_hosts),
     )
-    return hosts, domains, suffixes
 
 
-def _shrunk(units: DataFrame) -> DataFrame:
-    """Add ``strength`` (the prior's pseudo-pages) and the shrunk ``rate``.
+def _shrunk(units: DataFrame) -> tuple[DataFrame, float]:
+    """Add the shrunk ``rate``; also return the prior's strength in pseudo-pages.
 
     The strength comes from the units' overdispersion against their priors, by
     the method of moments: one row of sums. It stays within 1 to 10,000 pages.
@@ -128,9 +138,8 @@ def _shrunk(units: DataFrame) -> DataFrame:
     ).first()
     alike = (sums.seen - sums.noise) / sums.room if sums.room else 0.0
     strength = min(10_000.0, max(1.0, 1 / alike - 1)) if alike > 0 else 10_000.0
-    return units.withColumn("strength", F.lit(strength)).withColumn(
-        "rate", (F.col("bad") + strength * F.col("prior")) / (F.col("pages") + strength)
-    )
+    rate = (F.col("bad") + strength * F.col("prior")) / (F.col("pages") + strength)
+    return units.withColumn("rate", rate), strength
 
 
 def judge_urls(

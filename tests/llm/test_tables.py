@@ -72,6 +72,46 @@ def test_hosts_without_labels_are_judged_by_domain_then_suffix(spark):
     assert len(judged) == pages.count()
 
 
+def test_new_hosts_of_a_mixed_domain_are_allowed(spark):
+    # Hosts of mixed.net are wholly bad or wholly good; all of bad.net are bad. Made up for the test.
+    seen = [(f"http://h{i % 50}.mixed.net/{i}", int(i % 50 < 30)) for i in range(1000)]
+    seen += [(f"http://h{i % 50}.bad.net/{i}", 1) for i in range(1000)]
+    new = {"http://new.mixed.net/": "allow", "http://new.bad.net/": "block", "http://h1.mixed.net/": "block",
+           "http://h40.mixed.net/": "allow", "http://other.net/": "allow"}
+    pages = spark.createDataFrame([*enumerate([u for u, _ in seen] + list(new))], "page_id BIGINT, url STRING")
+    outcomes = spark.createDataFrame([(i, bad) for i, (_, bad) in enumerate(seen)], "page_id BIGINT, bad INT")
+    judged = {r.page_id: r for r in url_reputation.judge_urls(pages, outcomes, []).collect()}
+    assert {u: judged[len(seen) + i].verdict for i, u in enumerate(new)} == new
+
+
+def test_posterior_rates_against_plain_arithmetic(spark):
+    pages = {"a.x.net": (9, 10), "b.x.net": (1, 20), "c.y.net": (0, 5), "d.z.org": (7, 7), "e.z.org": (2, 8)}
+    rows = [(h, int(i < bad)) for h, (bad, n) in pages.items() for i in range(n)]
+
+    def shrink(units, priors):
+        noise = sum(p * (1 - p) for p in priors.values())
+        room = sum(priors[u] * (1 - priors[u]) * (n - 1) for u, (_, n) in units.items())
+        alike = (sum((b - n * priors[u]) ** 2 / n for u, (b, n) in units.items()) - noise) / room
+        strength = min(1e4, max(1, 1 / alike - 1)) if alike > 0 else 1e4
+        return {u: (b + strength * priors[u]) / (n + strength) for u, (b, n) in units.items()}
+
+    def summed(parts):
+        out = {}
+        for h, (b, n) in pages.items():
+            key = ".".join(h.split(".")[-parts:])
+            out[key] = (out.get(key, (0, 0))[0] + b, out.get(key, (0, 0))[1] + n)
+        return out
+
+    total = sum(b for b, _ in pages.values()) / sum(n for _, n in pages.values())
+    suffixes = shrink(summed(1), {u: total for u in summed(1)})
+    domains = shrink(summed(2), {u: suffixes[u.split(".")[-1]] for u in summed(2)})
+    hosts = shrink(pages, {u: domains[u.split(".", 1)[1]] for u in pages})
+    found = url_reputation.reputation(spark.createDataFrame(rows, "host STRING, bad INT"))
+    for got, want in zip(found, (hosts, domains, suffixes)):
+        rates = {r[0]: r.bad_rate for r in got.collect()}
+        assert rates.keys() == want.keys() and all(abs(rates[u] - want[u]) < 1e-9 for u in want)
+
+
 def test_sites_under_a_public_suffix_have_their_own_rates(spark):
     hosts = ["a.shop.co.uk", "shop.co.uk", "co.uk", "x.uk", "a.b.example.com", "me.city.kawasaki.jp", "localhost", "10.0.0.1:80"]
     suffix, domain = url_reputation.domain_parts(url_reputation.F.col("host"), ["co.uk", "city.kawasaki.jp"])
