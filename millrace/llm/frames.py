@@ -34,6 +34,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hashed_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """The ``rows`` rows with the smallest hashes of ``key``, or all if there are fewer.
+
+    Every task sends its smallest rows to be compared, so the table is first
+    thinned to little more than ``rows`` by a bound on the hash. It lies five
+    standard deviations above the need; keys that repeat very often may still
+    leave the sample somewhat smaller.
+    """
+    total = df.count()
+    value = F.xxhash64(key)
+    share = (rows + 5 * rows**0.5) / max(total, 1)
+    if share < 1:
+        df = df.where(value < int((share - 0.5) * 2**64))
+    return df.orderBy(value, key).limit(rows)
+
+
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Join condition in which NULL keys match each other."""
     condition = F.lit(True)

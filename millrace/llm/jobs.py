@@ -32,8 +32,8 @@ from millrace.llm.frames import stored
 from millrace.llm.token_ids import read_tokenizer
 from millrace.llm.url_reputation import Rule
 
-# A shard's limit in bytes of text: one file that a training host reads at once.
-SHARD_BYTES = 64 << 20
+# A shard's limit in bytes of text: what a data loader shuffles in memory at once.
+SHARD_BYTES = 8 << 20
 
 # Words of successive sources are mixed 1 : 2 : 3, with three copies at most.
 SOURCE_WEIGHTS = (1, 2, 3)

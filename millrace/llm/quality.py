@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.boosted_trees import Trees, fit_trees
-from millrace.llm.frames import stored
+from millrace.llm.frames import hashed_sample, stored
 from millrace.llm.texts import Words, split_words, sums, text_slices
 
 # Labelled documents that the trees are fitted on, at most.
@@ -95,11 +95,8 @@ def features(counts: np.ndarray) -> np.ndarray:
 
 
 def _fit(statistics: DataFrame, labels: DataFrame) -> Trees:
-    sample = (
-        statistics.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-        .select(*COUNTS, *MORE_COUNTS, "quality").toPandas()
-    )
+    labelled = statistics.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+    sample = hashed_sample(labelled, "doc_id", TRAINING_ROWS).select(*COUNTS, *MORE_COUNTS, "quality").toPandas()
     if sample.empty:
         none = np.zeros(0, int)
         return Trees(none, none, none, none, none, none, 0, 10.0)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import stored
+from millrace.llm.frames import hashed_sample, stored
 from millrace.llm.texts import split_words, text_slices
 
 # Labelled texts, and words of them, that the machine is trained on, at most.
@@ -205,13 +205,14 @@ def _with_insertions(word: str, weight: float) -> list[tuple[str, float]]:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Machine:
-    """Fit on at most TRAINING_TEXTS of the labelled texts (``toxic`` 0 or 1).
+    """Fit on at most TRAINING_TEXTS of the labelled texts (``toxic`` 0 or 1), and
+    on at most TRAINING_WORDS of their words, the most telling and most frequent first.
 
     A word counts as toxic where it is far likelier in toxic texts than in
     others, by a cautious estimate. Without toxic texts every score is near 0.
     """
     sample = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
+    sample = hashed_sample(sample, "doc_id", TRAINING_TEXTS)
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "toxicity-training")
     shares = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not shares.get(1) or not shares.get(0):

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from millrace.llm import near_duplicates, packing, quality, repeated_text, toxicity, url_reputation, vector_search
+from millrace.llm.frames import hashed_sample
 from millrace.llm.token_ids import read_tokenizer
 from millrace.llm.url_reputation import Rule
 
@@ -129,6 +130,14 @@ def test_sites_under_a_public_suffix_have_their_own_rates(spark):
     assert [r.verdict for r in judged.orderBy("page_id").collect()] == list(new.values())
 
 
+def test_samples_are_the_smallest_hashes(spark):
+    rows = spark.range(30_000).withColumnRenamed("id", "doc_id")
+    hashes = {r.doc_id: r.h for r in rows.selectExpr("doc_id", "xxhash64(doc_id) AS h").collect()}
+    for size in (0, 1, 500, 29_990, 40_000):
+        got = {r.doc_id for r in hashed_sample(rows, "doc_id", size).collect()}
+        assert got == set(sorted(hashes, key=hashes.get)[:size])
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer_file):
     docs = spark.createDataFrame([], "doc_id BIGINT, text STRING")
     labels = spark.createDataFrame([], "doc_id BIGINT, quality INT, toxic INT")
