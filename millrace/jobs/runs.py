@@ -239,10 +239,9 @@ def incremental_daily_aggregates(spark: SparkSession, tables_dir: str) -> DataFr
     base = work_folder(spark, "incremental_revenue")
     path = f"{base}/agg_daily_revenue"
     # The previous run: its fact and aggregate as stored before the last landing day.
-    before = [df.where(landing_date() < F.lit(last)) for df in (txn, customers, products)]
-    curate_fact(*before, RUN_TS).write.parquet(f"{base}/previous_fact")
-    previous = spark.read.parquet(f"{base}/previous_fact")
-    incremental.write_aggregate_by_date(curate_daily_revenue(previous, RUN_TS), path)
-    incremental.refresh_daily_revenue(previous, txn, customers, products, last, RUN_TS, path, f"{base}/fact")
-    out = incremental.read_aggregate_by_date(spark, path)
-    return out.drop("_processed_ts")
+    before = curate_fact(*[df.where(landing_date() < F.lit(last)) for df in (txn, customers, products)], RUN_TS)
+    fact = _new_table(spark, "fact_transactions", before.schema, txn.count())
+    fact.replace(before)
+    incremental.write_aggregate_by_date(curate_daily_revenue(fact.read(), RUN_TS), path)
+    incremental.refresh_daily_revenue(fact, txn, customers, products, last, RUN_TS, path, f"{base}/changed")
+    return incremental.read_aggregate_by_date(spark, path).drop("_processed_ts")

@@ -2,8 +2,9 @@
 
 * :func:`merge_days` merges landing days one by one into a latest-version
   table by key (an upsert); merging a day again is a no-op.
-* :func:`refresh_daily_revenue` rewrites the daily aggregate only for the
-  sale dates whose fact rows changed with a new landing day.
+* :func:`refresh_daily_revenue` curates only the transactions that a new landing
+  day can have changed, merges them into the stored fact, and rewrites the daily
+  aggregate only for the sale dates whose fact rows changed.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import col, landing_date, sale_date
@@ -19,6 +20,9 @@ from millrace.operators.modeling import AGGREGATE_COLUMNS
 from millrace.plans.curate import LANDING_DAY, curate_daily_revenue, curate_fact
 from millrace.plans.versioned_table import VersionedTable
 
+# Spark's folder name for rows whose partition column is NULL.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def merge_days(landed: DataFrame, target: VersionedTable, order: Sequence[str]) -> dict[dt.date, int]:
     """Merge each landing day of ``landed`` into ``target``, oldest first; returns how
@@ -36,20 +40,33 @@ def merge_days(landed: DataFrame, target: VersionedTable, order: Sequence[str])
     return changed
 
 
-def _date_set(df: DataFrame) -> DataFrame:
-    return df.select(sale_date().alias("date")).distinct()
+def _with_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows whose transaction is (``left_semi``) or is not (``left_anti``) among ``keys``; NULL is a key too."""
+    return df.join(keys, df["transaction_id"].eqNullSafe(keys["__key"]), how)
+
+
+def affected_keys(
+    fact: DataFrame, transactions: DataFrame, customers: DataFrame, products: DataFrame, new_day: dt.date
+) -> DataFrame:
+    """Transactions, once each as ``__key``, whose rows in ``fact`` can change with what landed on
+    ``new_day`` or later: those that landed themselves, and those whose customer or product did."""
+    transactions, customers, products = (
+        df.where(landing_date() >= F.lit(new_day)) for df in (transactions, customers, products)
+    )
+    keys = transactions.select("transaction_id")
+    for dimension, key in ((customers, "customer_id"), (products, "product_id")):
+        changed = dimension.select(key).distinct()
+        keys = keys.unionByName(fact.join(changed, key, "left_semi").select("transaction_id"))
+    return keys.select(col("transaction_id").alias("__key")).distinct()
 
 
-def touched_dates(old_fact: DataFrame, new_fact: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
-    """Sale dates of fact rows that differ between two versions of the fact,
-    checked only for the candidate keys (those a landing day can affect)."""
-    cand = candidates.select(col(key).alias("__k")).distinct()
-    old_c = old_fact.join(cand, old_fact[key].eqNullSafe(F.col("__k")), "left_semi")
-    new_c = new_fact.join(cand, new_fact[key].eqNullSafe(F.col("__k")), "left_semi")
-    columns = [c for c in new_fact.columns if c != "_ingestion_ts"]
-    gone = old_c.select(*columns).exceptAll(new_c.select(*columns))
-    came = new_c.select(*columns).exceptAll(old_c.select(*columns))
-    return _date_set(gone).unionByName(_date_set(came)).distinct()
+def touched_dates(old: DataFrame, new: DataFrame) -> list[dt.date]:
+    """Sale dates on which the two sets of fact rows differ, run times aside. They are
+    bounded by the calendar, so the list is short."""
+    columns = [c for c in new.columns if c != "_ingestion_ts"]
+    old, new = old.select(*columns), new.select(*columns)
+    differing = old.exceptAll(new).unionByName(new.exceptAll(old))
+    return [r.date for r in differing.select(sale_date().alias("date")).distinct().collect()]
 
 
 def write_aggregate_by_date(aggregate: DataFrame, path: str) -> None:
@@ -68,7 +85,13 @@ def write_aggregate_by_date(aggregate: DataFrame, path: str) -> None:
     )
 
 
-def replace_dates(aggregate: DataFrame, dates: Sequence[dt.date], path: str) -> None:
+def sold_on(dates: Sequence[dt.date | None]) -> Column:
+    """True for rows with one of these sale dates; None stands for rows without a date."""
+    found = sale_date().isin([d for d in dates if d is not None])
+    return F.coalesce(found, F.lit(None in dates))
+
+
+def replace_dates(aggregate: DataFrame, dates: Sequence[dt.date | None], path: str) -> None:
     """Rewrite ``dates`` of a date-partitioned aggregate: dates with rows in
     ``aggregate`` are replaced, dates without rows are emptied.
 
@@ -80,11 +103,12 @@ def replace_dates(aggregate: DataFrame, dates: Sequence[dt.date], path: str) ->
     if not dates:
         return
     observed = Observation("dates_written")
-    write_aggregate_by_date(aggregate.observe(observed, F.collect_set("date").alias("dates")), path)
-    written = set(observed.get["dates"] or [])
+    folder = F.coalesce(F.col("date").cast("string"), F.lit(NO_DATE))
+    write_aggregate_by_date(aggregate.observe(observed, F.collect_set(folder).alias("folders")), path)
+    written = set(observed.get["folders"] or [])
     empty = aggregate.limit(0).drop("date")
-    for day in sorted(set(dates) - written):
-        empty.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
+    for name in sorted({d.isoformat() if d else NO_DATE for d in dates} - written):
+        empty.write.mode("overwrite").parquet(f"{path}/date={name}")
 
 
 def read_aggregate_by_date(spark, path: str) -> DataFrame:
@@ -93,7 +117,7 @@ def read_aggregate_by_date(spark, path: str) -> DataFrame:
 
 
 def refresh_daily_revenue(
-    old_fact: DataFrame,
+    fact: VersionedTable,
     transactions: DataFrame,
     customers: DataFrame,
     products: DataFrame,
@@ -101,30 +125,25 @@ def refresh_daily_revenue(
     run_ts: dt.datetime,
     path: str,
     staging: str,
-) -> DataFrame:
-    """Bring the date-partitioned daily aggregate at ``path`` from the state
-    of ``old_fact`` (the stored fact of the previous run) to the state
-    including ``new_day``, rewriting only the sale dates whose fact rows
-    changed. Returns the new fact, staged once under ``staging``.
-
-    Candidate keys are those of transactions landed on ``new_day`` or later and
-    of facts whose customer or product landed since then; only their rows are
-    compared between the old and new fact.
+) -> list[dt.date]:
+    """Bring the stored ``fact`` and the date-partitioned daily aggregate at
+    ``path`` up to date with what landed on ``new_day`` or later. Returns the
+    sale dates whose aggregate rows were rewritten.
+
+    Only transactions that can have changed are curated; their rows are kept under
+    ``staging``, a new folder. The fact is merged last: a run that stopped earlier
+    finds the old fact again and rewrites the same dates.
     """
-    spark = old_fact.sparkSession
-    curate_fact(transactions, customers, products, run_ts).write.mode("overwrite").parquet(staging)
-    new_fact = spark.read.parquet(staging)
-    day = F.lit(new_day)
-    landed_today = [df.where(landing_date() >= day) for df in (transactions, customers, products)]
-    changed_customers = landed_today[1].select("customer_id").distinct()
-    changed_products = landed_today[2].select("product_id").distinct()
-    cand = landed_today[0].select("transaction_id")
-    for fact in (new_fact, old_fact):
-        cand = cand.unionByName(fact.join(changed_customers, "customer_id", "left_semi").select("transaction_id"))
-        cand = cand.unionByName(fact.join(changed_products, "product_id", "left_semi").select("transaction_id"))
-    # Sale dates are bounded by the calendar: the touched set is a short list.
-    dates = [r.date for r in touched_dates(old_fact, new_fact, cand, "transaction_id").collect()]
+    spark = transactions.sparkSession
+    old = fact.read()
+    affected_keys(old, transactions, customers, products, new_day).write.parquet(f"{staging}/keys")
+    keys = spark.read.parquet(f"{staging}/keys")
+    curate_fact(_with_keys(transactions, keys, "left_semi"), customers, products, run_ts).write.parquet(f"{staging}/rows")
+    fresh = spark.read.parquet(f"{staging}/rows")
+    dates = touched_dates(_with_keys(old, keys, "left_semi"), fresh)
     if dates:
-        rewritten = new_fact.where(sale_date().isin(dates))
-        replace_dates(curate_daily_revenue(rewritten, run_ts), dates, path)
-    return new_fact
+        kept = _with_keys(old.where(sold_on(dates)), keys, "left_anti")
+        current = kept.unionByName(fresh.where(sold_on(dates)))
+        replace_dates(curate_daily_revenue(current, run_ts), dates, path)
+    fact.merge(fresh)
+    return dates

@@ -35,7 +35,7 @@ from millrace.operators import quality as q
 from millrace.operators.modeling import AGGREGATE_COLUMNS
 from millrace.operators.versioning import deduplicate_latest
 from millrace.plans.curate import curate_daily_revenue, curate_fact
-from millrace.plans.incremental import read_aggregate_by_date, replace_dates
+from millrace.plans.incremental import read_aggregate_by_date, replace_dates, sold_on
 from millrace.sources.landing import DAY_COLUMNS
 
 
@@ -140,9 +140,11 @@ def maintain_latest(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(col(key), *[F.col("__row").getField(c).alias(c) for c in columns if c != key])
-        changed.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
+        path = _batch_path(table_path, batch_id)
+        changed.write.mode("overwrite").parquet(path)
         if on_batch is not None:
-            on_batch(changed, batch_id)
+            # Read back what was written: each use of ``changed`` would run the batch again.
+            on_batch(spark.read.schema(changed.schema).parquet(path), batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_latest(spark, table_path, key, order, batch_id)
 
@@ -226,14 +228,14 @@ def maintain_daily_revenue(
         # Only keys with some version on a touched date can hold a current fact
         # row there, so the latest-version shuffle is limited to them.
         all_versions = versions_since_base(spark, latest_path, batch_id)
-        on_dates = all_versions.where(F.to_date("transaction_date").isin(dates))
+        on_dates = all_versions.where(sold_on(dates))
         cand = on_dates.select(col("transaction_id").alias("__c")).distinct()
         latest = deduplicate_latest(
             all_versions.join(cand, all_versions["transaction_id"].eqNullSafe(F.col("__c")), "left_semi"),
             ["transaction_id"], order,
         )
         fact = curate_fact(latest, customers, products, run_ts)
-        touched = fact.where(F.to_date("transaction_date").isin(dates))
+        touched = fact.where(sold_on(dates))
         replace_dates(curate_daily_revenue(touched, run_ts), dates, aggregate_path)
 
     return maintain_latest(stream, "transaction_id", order, latest_path, checkpoint, refresh, compact_every)

@@ -10,6 +10,7 @@ from millrace.operators.modeling import daily_aggregates
 from millrace.plans import fact_history
 from millrace.plans import incremental as inc
 from millrace.plans.curate import curate_daily_revenue, curate_fact
+from millrace.plans.versioned_table import VersionedTable
 
 T0 = dt.datetime(2026, 9, 1, 6, 0, tzinfo=dt.timezone.utc)
 TXN = (
@@ -45,28 +46,54 @@ def tables(spark):
     return txn, cust, prod
 
 
-def test_refresh_rewrites_only_touched_dates_and_matches_full_recompute(spark, tmp_path):
-    txn, cust, prod = tables(spark)
-    new_day = dt.date(2026, 1, 4)
-    before = [df.where(landing_date() < F.lit(new_day)) for df in (txn, cust, prod)]
+def check_refresh(spark, tmp_path, txn, cust, prod, new_day):
+    """Refresh from the state before ``new_day``; returns the stored fact, and the dates
+    rewritten by a first and a second run. Fact and aggregate must equal a full recompute."""
     path = str(tmp_path / "agg")
-    previous = curate_fact(*before, T0)
-    previous.write.parquet(str(tmp_path / "prev"))
-    previous = spark.read.parquet(str(tmp_path / "prev"))
-    inc.write_aggregate_by_date(curate_daily_revenue(previous, T0), path)
-
-    def files(date):
-        folder = spark.read.parquet(f"{path}/date={date}")
-        return sorted(r[0] for r in folder.select("_metadata.file_path").distinct().collect())
-
-    untouched_before = files("2026-01-05")
-    inc.refresh_daily_revenue(previous, txn, cust, prod, new_day, T0, path, str(tmp_path / "fact"))
+    previous = curate_fact(*[df.where(landing_date() < F.lit(new_day)) for df in (txn, cust, prod)], T0)
+    fact = VersionedTable(spark, str(tmp_path / "fact"), previous.schema, "transaction_id", 4, new=True)
+    fact.replace(previous)
+    inc.write_aggregate_by_date(curate_daily_revenue(fact.read(), T0), path)
+    untouched = data_files(spark, path, "2026-01-05")
+    dates = [
+        inc.refresh_daily_revenue(fact, txn, cust, prod, new_day, T0, path, str(tmp_path / run))
+        for run in ("first", "again")
+    ]
+    full = curate_fact(txn, cust, prod, T0)
+    assert sorted(fact.read().collect(), key=repr) == sorted(full.collect(), key=repr)
     got = inc.read_aggregate_by_date(spark, path).drop("_processed_ts")
-    want = daily_aggregates(curate_fact(txn, cust, prod, T0)).select(*got.columns)
+    want = daily_aggregates(full).select(*got.columns)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+    assert data_files(spark, path, "2026-01-05") == untouched
+    return dates
+
+
+def data_files(spark, path, date):
+    folder = spark.read.parquet(f"{path}/date={date}")
+    return sorted(r[0] for r in folder.select("_metadata.file_path").distinct().collect())
+
+
+def test_refresh_rewrites_only_touched_dates_and_matches_full_recompute(spark, tmp_path):
     # Jan 2 lost its only fact row and is emptied; Jan 1 and Jan 3 changed; Jan 5 is untouched.
-    assert [r.date.day for r in got.select("date").distinct().orderBy("date").collect()] == [1, 3, 5]
-    assert files("2026-01-05") == untouched_before
+    first, again = check_refresh(spark, tmp_path, *tables(spark), dt.date(2026, 1, 4))
+    assert sorted(d.day for d in first) == [1, 2, 3] and again == []
+
+
+def test_refresh_follows_dimensions_and_rows_without_key_or_date(spark, tmp_path):
+    txn, cust, prod = tables(spark)
+    late = [
+        (None, 10, 100, Decimal("4.00"), 1, ts(1), ts(3), 2026, 1, 3),
+        (6, 10, 100, Decimal("6.00"), 1, None, ts(3), 2026, 1, 3),
+        # On day 4 the row without a key moves, and so does the one without a date.
+        (None, 10, 100, Decimal("4.50"), 1, ts(6), ts(4), 2026, 1, 4),
+        (6, 10, 100, Decimal("6.00"), 1, ts(6), ts(4), 2026, 1, 4),
+        (7, None, None, Decimal("3.00"), None, None, ts(4), 2026, 1, 4),
+    ]
+    txn = txn.unionByName(spark.createDataFrame(late, TXN))
+    # Customer 10 moves to another region on day 4.
+    cust = cust.unionByName(spark.createDataFrame([(10, "A", "US", ts(4), 2026, 1, 4)], cust.schema))
+    first, again = check_refresh(spark, tmp_path, txn, cust, prod, dt.date(2026, 1, 4))
+    assert {d and d.day for d in first} == {None, 1, 2, 3, 6} and again == []
 
 
 def test_backfill_matches_day_by_day_recompute(spark):
