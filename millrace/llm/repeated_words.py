@@ -3,7 +3,8 @@
 Every window of ``WINDOW`` words has a key: the least hash among its shorter
 runs of ``GRAM`` words. Equal windows have equal keys, so the keys cut a corpus
 into shards that need not know of each other. Neighbouring windows with one key
-travel as one piece of text, and only if their key occurs more than once.
+travel as one piece of text, and only if their key occurs more than once, be it
+in the same piece, where a short phrase repeats.
 Pieces of very frequent keys are cut into their windows, and equal ones are
 reduced to the first before they meet.
 
@@ -43,10 +44,10 @@ INDEXED_PIECES = 40_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def pieces_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pieces_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Pieces of a slice of texts: the first word of each among all words, its
-    number of windows, and its key."""
-    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    number of windows, its key, and the hashes of all shorter runs of words."""
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     if len(words.codes) < WINDOW:
         return none
     hashes = pd.util.hash_array(words.distinct.to_numpy(zero_copy_only=False), categorize=False)[words.codes]
@@ -55,7 +56,8 @@ def pieces_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes = hashes[:-width] * MIX + hashes[width:]
         hashes ^= hashes >> np.uint64(31)
         width *= 2
-    keys = sliding(hashes * MIX, WINDOW - GRAM + 1, np.minimum)
+    grams = hashes * MIX
+    keys = sliding(grams, WINDOW - GRAM + 1, np.minimum)
     ends = np.repeat(words.starts[1:], np.diff(words.starts))[: len(keys)]
     at = np.flatnonzero(ends - np.arange(len(keys)) >= WINDOW)
     if not len(at):
@@ -65,7 +67,19 @@ def pieces_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     run = np.flatnonzero(new)
     new |= (np.arange(len(at)) - run[np.cumsum(new) - 1]) % PIECE_WINDOWS == 0
     first = np.flatnonzero(new)
-    return at[first], np.diff(first, append=len(at)), keys[at[first]]
+    return at[first], np.diff(first, append=len(at)), keys[at[first]], grams
+
+
+def key_counts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all pieces and how often each occurs. Equal windows may lie in
+    one piece, so a key counts for every place in a piece where it stands."""
+    first, windows, keys, grams = pieces_of(words)
+    if not len(first):
+        return keys, np.zeros(0, np.int64)
+    sizes = windows + WINDOW - GRAM
+    here = grams[gather(first, sizes)] == np.repeat(keys, sizes)
+    places = np.add.reduceat(here, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return np.unique(np.repeat(keys, places), return_counts=True)
 
 
 def _joined(words: Words, first: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -81,13 +95,13 @@ def repeated_pieces(texts: DataFrame) -> DataFrame:
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in text_slices(batches):
-            found, seen = np.unique(pieces_of(split_words(part))[2], return_counts=True)
+            found, seen = key_counts(split_words(part))
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.minimum(seen, 2).astype(np.int32))], ["hash", "seen"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in text_slices(batches):
             words = split_words(part)
-            first, windows, found = pieces_of(words)
+            first, windows, found, _ = pieces_of(words)
             keep = may_recur(shared.value, found)
             first, windows, found = first[keep], windows[keep], found[keep]
             text = np.searchsorted(words.starts, first, side="right") - 1

@@ -59,6 +59,14 @@ def test_removed_words_equal_a_plain_version(spark, monkeypatch, hot, indexed, l
     assert sorted(map(tuple, got), key=repr) == _plain(rows)
 
 
+@pytest.mark.parametrize("phrase", [1, 3, 7, 12, 15])
+def test_a_phrase_that_repeats_in_one_place_only(spark, phrase):
+    rows = [(n, " ".join(f"p{n}w{i % phrase}" for i in range(n))) for n in range(19 + phrase, 37)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    got = repeated_words.remove_repeated_words(docs).collect()
+    assert sorted(map(tuple, got), key=repr) == _plain(rows)
+
+
 def test_repeated_rows_ids_and_empty_tables(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(1, text), (1, text), (1, "other " + text), (2, text)]
