@@ -1,6 +1,6 @@
 """Incremental maintenance of the curated tables as landing days arrive.
 
-* :func:`merge_days` merges landing days one by one into a latest-version
+* :func:`merge_days` merges landing days in order into a latest-version
   table by key (an upsert); merging a day again is a no-op.
 * :func:`refresh_daily_revenue` curates only the transactions that a new landing
   day can have changed, merges them into the stored fact, and rewrites the daily
@@ -28,16 +28,17 @@ def merge_days(landed: DataFrame, target: VersionedTable, order: Sequence[str])
     """Merge each landing day of ``landed`` into ``target``, oldest first; returns how
     many rows each day changed.
 
-    ``landed`` should be stored by landing day, so that a merge reads only its own day.
     A merge keeps the greater row of a key by ``order``. Merging the days in another
-    order, or one of them again, therefore ends in the same table.
+    order, or one of them again, therefore ends in the same table. Every day that
+    changes something becomes a version of ``target``; all days together cost one
+    pass over ``landed`` and the stored rows, however many there are.
     """
     parts = landed.select(*LANDING_DAY).distinct().collect()  # one row per calendar day
-    changed = {}
-    for year, month, day in sorted(map(tuple, parts)):
-        rows = landed.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
-        changed[dt.date(year, month, day)] = target.merge(rows, order)
-    return changed
+    days = sorted(dt.date(*part) for part in parts)
+    if not days:
+        return {}
+    steps = F.create_map(*[F.lit(v) for n, day in enumerate(days, 1) for v in (day, n)])
+    return dict(zip(days, target.merge_steps(landed, steps[landing_date()], len(days), order)))
 
 
 def _with_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -78,3 +78,23 @@ def test_a_stopped_write_is_never_seen(spark, store):
     again = store()
     again.merge(spark.createDataFrame([(2, 2, 2)], FIELDS), ["at", "v"])
     assert rows(store().read()) == [(1, 1, 1), (2, 2, 2)]
+
+
+def test_merges_in_steps_equal_single_merges_but_write_once(spark, store, tmp_path):
+    days = [[(1, 5, 1), (2, 5, 1), (None, 1, 1)], [(1, 4, 1)], [(1, 4, 2), (1, 3, 2), (2, 9, 0), (3, 1, 1)], [(None, None, 9), (3, 1, 1)]]
+    steps = spark.createDataFrame([(*row, n) for n, day in enumerate(days, 1) for row in day], FIELDS + ", n INT")
+    table = store(new=True)
+    table.merge(spark.createDataFrame([(9, 9, 9)], FIELDS), ["at", "v"])
+    single = VersionedTable(spark, str(tmp_path / "single"), table.schema, "k", 4, new=True)
+    single.merge(spark.createDataFrame([(9, 9, 9)], FIELDS), ["at", "v"])
+    changed = [single.merge(spark.createDataFrame(day, FIELDS), ["at", "v"]) for day in days]
+    assert table.merge_steps(steps, F.col("n"), 4, ["at", "v"]) == changed == [3, 0, 2, 1]
+    assert table.versions() == single.versions() and len(list((tmp_path / "t" / "data").iterdir())) == 2
+    for version in single.versions():
+        assert rows(store().read(version)) == rows(single.read(version))
+    assert table.merge_steps(steps, F.col("n"), 4, ["at", "v"]) == [0] * 4 and table.version == single.version
+    # An older version made current again is what later merges start from.
+    for t in (table, single):
+        t.switch(2)
+        t.merge(spark.createDataFrame([(3, 7, 7)], FIELDS), ["at", "v"])
+    assert rows(table.read()) == rows(single.read())
