@@ -116,8 +116,8 @@ FROM steps WHERE n = 1 OR state IS DISTINCT FROM before
 # Fact rows that the daily run would not quarantine.
 VALID_FACT_ROWS = "transaction_id IS NOT NULL AND coalesce(transaction_amount BETWEEN 0 AND 1000000, true)"
 
-# Transactions in one bucket of a stored table, about.
-BUCKET_ROWS = 5_000_000
+# Transactions in one bucket of a stored table, about. One task sorts and writes a bucket.
+BUCKET_ROWS = 500_000
 
 UPSERT_COLUMNS = (
     "transaction_id", "customer_id", "product_id", "transaction_amount", "quantity", "channel",

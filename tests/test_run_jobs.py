@@ -60,3 +60,8 @@ def test_months_are_published_as_versions(spark, sf0001):
         landed = [df.where(landing_date() <= F.lit(r.landed_until)) for df in tables]
         valid = curate_fact(*landed, runs.RUN_TS).where(runs.VALID_FACT_ROWS)
         assert (r["rows"], r.revenue) == tuple(valid.agg(F.count(F.lit(1)), F.sum("total_revenue")).first())
+
+
+def test_a_bucket_of_a_stored_table_fits_one_task(spark, sf0001):
+    schema = table(spark, sf0001, "txn_landing").schema
+    assert runs._new_table(spark, "buckets", schema, 4_000_000).buckets >= 8
