@@ -1,13 +1,11 @@
 """Star-schema modeling: dimension enrichment, the transaction fact and its
 daily aggregates.
 
-Join strategy: dimension joins are plain equi-joins and Spark picks the
-physical plan. With adaptive execution on, a dimension whose measured
-shuffle output stays under ``spark.sql.adaptive.autoBroadcastJoinThreshold``
-is broadcast at run time, so the size bound is checked, not assumed; a large
-dimension stays a sort-merge join, and a hot fact key (one account placing a
-tenth of all sales) is split by the adaptive skew-join rule. ``broadcast=True``
-forces the hint for dimensions whose size the caller has bounded.
+Join strategy: dimension joins are shuffled hash joins. A task holds its part
+of the dimension in memory and lets the fact rows pass by unsorted, so a hot
+fact key (one account placing a tenth of all sales) costs no memory; the
+adaptive skew-join rule splits it once it is large. ``broadcast=True`` sends
+dimensions whose size the caller has bounded to every task instead.
 """
 
 from __future__ import annotations
@@ -65,8 +63,7 @@ def enrich_dimension(
     """
     k = fresh_name(fact, "dim_key")
     side = dim.select(col(key).alias(k), *[col(a) for a in attributes])
-    if broadcast:
-        side = F.broadcast(side)
+    side = F.broadcast(side) if broadcast else side.hint("shuffle_hash")
     joined = fact.join(side, col(key) == F.col(k), "left")
     return joined.drop(k)
 

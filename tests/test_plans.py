@@ -45,3 +45,8 @@ def test_hinted_dimension_join_broadcasts(spark):
     dim = spark.range(10).selectExpr("id AS product_id", "CAST(id AS STRING) AS product_name")
     plan = plan_text(modeling.enrich_dimension(fact, dim, "product_id", ["product_name"], broadcast=True))
     assert "BroadcastHashJoin" in plan
+
+
+def test_hot_keys_of_daily_aggregates_pass_joins_unsorted(spark, sf0001):
+    plan = plan_text(curation.daily_aggregates(spark, sf0001))
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
