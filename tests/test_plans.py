@@ -6,6 +6,7 @@ import io
 
 from millrace.jobs import checks, curation, reconciliation
 from millrace.operators import modeling
+from millrace.plans.curate import curate_daily_revenue
 
 T0 = dt.datetime(2026, 9, 1, 6, 0, tzinfo=dt.timezone.utc)
 
@@ -50,3 +51,8 @@ def test_hinted_dimension_join_broadcasts(spark):
 def test_hot_keys_of_daily_aggregates_pass_joins_unsorted(spark, sf0001):
     plan = plan_text(curation.daily_aggregates(spark, sf0001))
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_hot_keys_of_curated_revenue_pass_joins_unsorted(spark, sf0001):
+    plan = plan_text(curate_daily_revenue(curation.curated_fact(spark, sf0001), T0))
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
