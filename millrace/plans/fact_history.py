@@ -33,7 +33,9 @@ def latest_intervals(landed: DataFrame, key: str, order: Sequence[str]) -> DataF
     lowest. A key is reduced to one row per landing day before its days are compared.
     """
     version = F.struct(*[col(c).alias(c) for c in order])
-    daily = landed.groupBy(col(key).alias("__key"), landing_date().alias("since")).agg(F.max(version).alias("today"))
+    # Dealt by key alone, the rows need no second shuffle when the days of a key are compared.
+    dealt = landed.select(col(key).alias("__key"), landing_date().alias("since"), version.alias("__version")).repartition("__key")
+    daily = dealt.groupBy("__key", "since").agg(F.max("__version").alias("today"))
     by_key = Window.partitionBy("__key").orderBy("since")
     so_far = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     best = daily.withColumn("best", F.max("today").over(so_far)).withColumn("before", F.lag("best").over(by_key))

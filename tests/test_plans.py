@@ -5,8 +5,10 @@ import datetime as dt
 import io
 
 from millrace.jobs import checks, curation, reconciliation
+from millrace.jobs.context import table
 from millrace.operators import modeling
-from millrace.plans.curate import curate_daily_revenue
+from millrace.plans.curate import TRANSACTION_VERSION_ORDER, curate_daily_revenue
+from millrace.plans.fact_history import latest_intervals
 
 T0 = dt.datetime(2026, 9, 1, 6, 0, tzinfo=dt.timezone.utc)
 
@@ -56,3 +58,9 @@ def test_hot_keys_of_daily_aggregates_pass_joins_unsorted(spark, sf0001):
 def test_hot_keys_of_curated_revenue_pass_joins_unsorted(spark, sf0001):
     plan = plan_text(curate_daily_revenue(curation.curated_fact(spark, sf0001), T0))
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_versions_of_a_key_are_shuffled_once(spark, sf0001):
+    txn = table(spark, sf0001, "txn_landing")
+    plan = plan_text(latest_intervals(txn, "transaction_id", TRANSACTION_VERSION_ORDER))
+    assert plan.count("Exchange hashpartitioning") == 1
