@@ -11,9 +11,9 @@ stopped after any micro-batch and restarted without loss or duplicates:
   output instead of adding to it.
 
 No rows are dropped for lateness: the latest-version state keeps every key
-(state size grows with the number of keys, so use the RocksDB state store
-provider at scale), and aggregates are recomputed for the dates a batch
-touches rather than updated in place, which retracts superseded versions.
+in files, so it takes no memory of the executors between batches, and
+aggregates are recomputed for the dates a batch touches rather than updated
+in place, which retracts superseded versions.
 The per-batch version folders are compacted every few batches into a base
 of one row per key, so reading the current versions stays proportional to
 the number of keys.
@@ -34,7 +34,7 @@ from millrace.functions.columns import col, landing_date, missing, present
 from millrace.operators import quality as q
 from millrace.operators.modeling import AGGREGATE_COLUMNS
 from millrace.operators.versioning import deduplicate_latest
-from millrace.plans.curate import curate_daily_revenue, curate_fact
+from millrace.plans.curate import TRANSACTION_VERSION_ORDER, curate_daily_revenue, curate_fact
 from millrace.plans.incremental import read_aggregate_by_date, replace_dates, sold_on
 from millrace.sources.landing import DAY_COLUMNS
 
@@ -83,15 +83,6 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id:012d}"
 
 
-def latest_version_updates(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Streaming aggregation keeping, per key, the greatest row by ``order``
-    (NULL lowest). In update mode each batch emits the keys whose best row
-    changed. The row is packed into one struct ordered by ``order`` first."""
-    rest = [c for c in stream.columns if c != key and c not in order]
-    packed = F.struct(*[col(c).alias(c) for c in order], *[col(c).alias(c) for c in rest])
-    return stream.groupBy(col(key).alias(key)).agg(F.max(packed).alias("__row"))
-
-
 def _base_root(table_path: str) -> str:
     return f"{table_path}_base"
 
@@ -128,30 +119,27 @@ def maintain_latest(
 ) -> StreamingQuery:
     """Keep the latest version per key up to date as rows stream in.
 
-    Each batch writes the changed keys to ``table_path/batch_id=N``
-    (overwriting that batch's folder on replay); :func:`read_latest` folds
-    the batches into the current table. Every ``compact_every`` batches the
-    versions are folded into a base of one row per key, so reads stay
-    proportional to the number of keys, not of versions. ``on_batch`` runs
-    after the write with the changed rows, for downstream maintenance.
+    Each batch writes the latest of its versions per key to
+    ``table_path/batch_id=N`` (overwriting that batch's folder on replay);
+    :func:`read_latest` folds the batches into the current table. Every
+    ``compact_every`` batches the versions are folded into a base of one row
+    per key, so reads stay proportional to the number of keys, not of versions. ``on_batch`` runs
+    after the write with the rows written, for downstream maintenance.
     """
-    columns = stream.columns
     spark = stream.sparkSession
+    rest = [c for c in stream.columns if c != key and c not in order]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(col(key), *[F.col("__row").getField(c).alias(c) for c in columns if c != key])
         path = _batch_path(table_path, batch_id)
-        changed.write.mode("overwrite").parquet(path)
+        deduplicate_latest(batch, [key], [*order, *rest]).write.mode("overwrite").parquet(path)
         if on_batch is not None:
-            # Read back what was written: each use of ``changed`` would run the batch again.
-            on_batch(spark.read.schema(changed.schema).parquet(path), batch_id)
+            # Read back what was written: each use of ``batch`` would read its source again.
+            on_batch(spark.read.schema(batch.schema).parquet(path), batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact_latest(spark, table_path, key, order, batch_id)
 
     return (
-        latest_version_updates(stream, key, order)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -225,16 +213,11 @@ def maintain_daily_revenue(
         ]
         if not dates:
             return
-        # Only keys with some version on a touched date can hold a current fact
-        # row there, so the latest-version shuffle is limited to them.
-        all_versions = versions_since_base(spark, latest_path, batch_id)
-        on_dates = all_versions.where(sold_on(dates))
-        cand = on_dates.select(col("transaction_id").alias("__c")).distinct()
-        latest = deduplicate_latest(
-            all_versions.join(cand, all_versions["transaction_id"].eqNullSafe(F.col("__c")), "left_semi"),
-            ["transaction_id"], order,
-        )
-        fact = curate_fact(latest, customers, products, run_ts)
+        versions = versions_since_base(spark, latest_path, batch_id)
+        # The fact chooses versions itself, which gives the same rows if ``order`` only adds to its order.
+        if tuple(order[: len(TRANSACTION_VERSION_ORDER)]) != TRANSACTION_VERSION_ORDER:
+            versions = deduplicate_latest(versions, ["transaction_id"], order)
+        fact = curate_fact(versions, customers, products, run_ts)
         touched = fact.where(sold_on(dates))
         replace_dates(curate_daily_revenue(touched, run_ts), dates, aggregate_path)
 

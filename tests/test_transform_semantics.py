@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators import cleansing, modeling, versioning
+from millrace.plans.curate import TRANSACTION_VERSION_ORDER
 from millrace.sources import landing
 
 T0 = dt.datetime(2026, 9, 1, 6, 0, tzinfo=dt.timezone.utc)
@@ -222,3 +223,34 @@ def test_streamed_latest_versions_survive_compaction(spark, tmp_path):
             best[k] = (v, t)
     assert got == sorted([(k, v, t) for k, (v, t) in best.items()], key=repr)
     assert s._latest_base(spark, table, None) is not None
+
+
+def test_streamed_versions_take_no_memory_between_batches(spark, tmp_path):
+    from millrace.streaming import continuous as s
+
+    spark.range(20).selectExpr("id % 4 AS k", "id AS v").write.parquet(str(tmp_path / "src"))
+    stream = s.file_stream(spark, str(tmp_path / "src"), "k BIGINT, v BIGINT")
+    query = s.maintain_latest(stream, "k", ["v"], str(tmp_path / "latest"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
+    assert s.read_latest(spark, str(tmp_path / "latest"), "k", ["v"], ["k", "v"]).count() == 4
+
+
+@pytest.mark.parametrize("order, day", [(TRANSACTION_VERSION_ORDER, 2), (("quantity", "updated_at"), 1)])
+def test_streamed_revenue_follows_the_version_order(spark, tmp_path, order, day):
+    from millrace.streaming import continuous as s
+
+    schema = """transaction_id BIGINT, customer_id BIGINT, product_id BIGINT, transaction_amount DECIMAL(18,2), quantity INT,
+                transaction_date TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"""
+    for n in (1, 2):  # made up: the second version moves the sale to the next day, with fewer pieces
+        at = dt.datetime(2026, 8, n)
+        row = (1, 7, 7, Decimal(10), 5 - n, at, at)
+        spark.createDataFrame([row], schema).write.mode("append").parquet(str(tmp_path / "src"))
+    days = "year INT, month INT, day INT"
+    customers = spark.createDataFrame([], f"customer_id BIGINT, customer_name STRING, region STRING, updated_at TIMESTAMP_NTZ, {days}")
+    products = spark.createDataFrame([], f"product_id BIGINT, product_name STRING, category STRING, {days}")
+    stream = s.file_stream(spark, str(tmp_path / "src"), spark.read.parquet(str(tmp_path / "src")).schema)
+    folders = [str(tmp_path / name) for name in ("latest", "revenue", "ckpt")]
+    s.maintain_daily_revenue(stream, customers, products, order, *folders, T0).awaitTermination()
+    got = [(r.date, r.daily_revenue) for r in s.read_daily_revenue(spark, folders[1]).collect()]
+    assert got == [(dt.date(2026, 8, day), 10 * (5 - day))]
