@@ -129,7 +129,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> int:
         """Publish ``rows`` as the whole content of a new version; returns its number."""
         columns = [col(f.name) for f in self.schema.fields]
-        placed = rows.select(*columns, self._bucket().alias(BUCKET)).repartition(self.buckets, BUCKET)
+        placed = rows.select(*columns, self._bucket().alias(BUCKET)).repartitionById(self.buckets, BUCKET)
         seen = Observation("buckets")
         folder = self._write(placed.observe(seen, F.collect_set(BUCKET).alias("buckets")))
         self._commit((self.newest + 1, {b: (f"{folder}/bucket={b}", None) for b in seen.get["buckets"] or []}))
@@ -153,8 +153,8 @@ class VersionedTable:
         both = updates.select(*map(col, names), F.lit(not order).alias("__first"), F.lit(True).alias("__new")).unionByName(
             stored.select(*map(col, names), F.lit(bool(order)).alias("__first"), F.lit(False).alias("__new"))
         )
-        # One shuffle serves the choice per key and the files per bucket.
-        placed = both.withColumn(BUCKET, self._bucket()).repartition(len(touched), BUCKET)
+        # One shuffle serves the choice per key and the files per bucket, each in a task of its own if all are touched.
+        placed = both.withColumn(BUCKET, self._bucket()).repartitionById(len(touched), BUCKET)
         latest = deduplicate_latest(placed, [BUCKET, self.key], [*order, "__first"])
         seen = Observation("changes")
         changed = F.coalesce(F.sum(F.col("__new").cast("long")), F.lit(0)).alias("rows")
@@ -179,7 +179,7 @@ class VersionedTable:
         both = updates.select(*map(col, names), step.cast("int").alias(SINCE)).unionByName(
             stored.select(*map(col, names), F.lit(0).alias(SINCE))
         )
-        placed = both.withColumn(BUCKET, self._bucket()).repartition(len(touched), BUCKET)
+        placed = both.withColumn(BUCKET, self._bucket()).repartitionById(len(touched), BUCKET)
         # A row becomes current if it is greater than all before it; of one step, the greatest comes first.
         by_key = Window.partitionBy(BUCKET, col(self.key)).orderBy(SINCE, *descending_nulls_lowest(order))
         rank = F.struct(*map(col, order))

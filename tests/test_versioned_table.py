@@ -98,3 +98,13 @@ def test_merges_in_steps_equal_single_merges_but_write_once(spark, store, tmp_pa
         t.switch(2)
         t.merge(spark.createDataFrame([(3, 7, 7)], FIELDS), ["at", "v"])
     assert rows(table.read()) == rows(single.read())
+
+
+def test_every_bucket_has_a_task_of_its_own(spark, store):
+    rows = spark.range(400).select(F.col("id").alias("k"), F.lit(1).alias("v"), F.lit(1).alias("at"))
+    table = store(16, new=True)
+    for write in (table.replace, lambda df: table.merge(df.withColumn("v", F.lit(2)))):
+        write(rows)
+        files = table.read().select(F.input_file_name().alias("f")).distinct()
+        tasks = {r.task for r in files.select(F.regexp_extract("f", r"part-(\d+)", 1).alias("task")).collect()}
+        assert len(table.folders) == len(tasks) == 16
