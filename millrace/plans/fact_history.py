@@ -79,15 +79,15 @@ def fact_changes(transactions: DataFrame, customers: DataFrame, products: DataFr
     states = _attributes_over_time(states, customers, "customer_id", customer_order, ["customer_name", "region"])
     product_order = [*LANDING_DAY, "product_name", "category"]
     states = _attributes_over_time(states, products, "product_id", product_order, ["product_name", "category"])
-    states = states.withColumn("total_revenue", revenue())
     by_key = Window.partitionBy("transaction_id").orderBy("since")
-    state = F.struct(*STATE_COLUMNS)
+    # Revenue follows from the other columns, so it need not travel with them.
+    state = F.struct(*[c for c in STATE_COLUMNS if c != "total_revenue"])
     compared = states.withColumn("__before", F.lag(state).over(by_key))
-    changed = compared.where(F.col("__before").isNull() | ~F.col("__before").eqNullSafe(state))
+    changed = compared.where(F.col("__before").isNull() | ~F.col("__before").eqNullSafe(state)).withColumn("total_revenue", revenue())
     kind = F.when(F.col("__before").isNull(), "insert").otherwise("update")
     return changed.select(
         F.col("since").alias("run_date"), "transaction_id", kind.alias("change"), *STATE_COLUMNS,
-        F.col("__before.total_revenue").alias("previous_revenue"),
+        (F.col("__before.transaction_amount") * F.col("__before.quantity")).alias("previous_revenue"),
     )
 
 

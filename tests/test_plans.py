@@ -8,7 +8,7 @@ from millrace.jobs import checks, curation, reconciliation
 from millrace.jobs.context import table
 from millrace.operators import modeling
 from millrace.plans.curate import TRANSACTION_VERSION_ORDER, curate_daily_revenue
-from millrace.plans.fact_history import latest_intervals
+from millrace.plans.fact_history import fact_changes, latest_intervals
 
 T0 = dt.datetime(2026, 9, 1, 6, 0, tzinfo=dt.timezone.utc)
 
@@ -64,3 +64,9 @@ def test_versions_of_a_key_are_shuffled_once(spark, sf0001):
     txn = table(spark, sf0001, "txn_landing")
     plan = plan_text(latest_intervals(txn, "transaction_id", TRANSACTION_VERSION_ORDER))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_revenue_is_not_shuffled_with_the_history_of_the_fact(spark, sf0001):
+    tables = [table(spark, sf0001, name) for name in ("txn_landing", "customer_snapshots", "product_catalog")]
+    plan = plan_text(fact_changes(*tables))
+    assert "AS total_revenue" in plan and "AS total_revenue" not in plan[plan.index("Window"):]
