@@ -21,8 +21,8 @@ from millrace.llm.id_coder import decode_ids, encode_ids
 from millrace.llm.texts import text_slices
 from millrace.llm.token_ids import word_tokenizer
 
-# Ids after which a segment is closed. Its blocks are coded side by side.
-SEGMENT_IDS = 2 << 20
+# Ids after which a segment is closed. Its blocks are coded side by side, at less cost each the more there are.
+SEGMENT_IDS = 8 << 20
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> None:

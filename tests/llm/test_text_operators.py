@@ -241,3 +241,10 @@ def test_word_ids_equal_whole_text_ids(tokenizer_file):
     starts, ids = words.encode(pa.array(texts, pa.large_string()), 7)
     for i, text in enumerate(texts):
         assert ids[starts[i] : starts[i + 1]].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 7], repr(text)
+
+
+def test_ids_of_a_task_share_a_segment(spark, tokenizer_file, tmp_path):
+    rows = spark.range(4).selectExpr("1L AS doc_id", "repeat('a ', 700000) AS text")
+    token_output.write_tokens(rows, read_tokenizer(tokenizer_file), 2, str(tmp_path / "ids"))
+    segments = spark.read.parquet(str(tmp_path / "ids")).collect()
+    assert [r.tokens for r in segments] == [4 * 700_001]
