@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.frames import stored
+
 # The bitmap has this many bits, so its size never grows with the corpus. One
 # that fills up lets more hashes through and loses none.
 FILTER_BITS = 28
@@ -28,7 +30,7 @@ def recurring_hashes(counted: DataFrame) -> np.ndarray:
     width = FILTER_BITS - FILTER_BLOCKS.bit_length() + 1
     placed = bits.withColumn("block", F.shiftrightunsigned("bit", width).cast("int"))
     whole = np.zeros((FILTER_BLOCKS, (1 << FILTER_BITS) // FILTER_BLOCKS // 8), np.uint8)
-    for row in placed.groupBy("block").applyInArrow(bitmaps, "block int, bits binary").collect():
+    for row in stored(placed.groupBy("block").applyInArrow(bitmaps, "block int, bits binary"), "recurring-hashes").collect():
         whole[row.block] = np.frombuffer(row.bits, np.uint8)
     return whole.ravel()
 

@@ -1,6 +1,7 @@
 """Text operators against plain brute-force versions on small made-up documents."""
 
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -81,6 +82,22 @@ def test_remove_repeats(corpus):
     assert [(*r[:4], bytes(r[4])) for r in _rows(cut)] == sorted(want, key=lambda r: repr((*r[:4], bytearray(r[4]))))
 
 
+def test_repeat_search_leaves_no_shuffled_data(spark, corpus):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    cut = repeated_text.remove_repeats(corpus)
+    deadline = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+    assert cut.count() == corpus.count()
+
+
 def test_packing_fills_sequences(corpus, tokenizer_file):
     capacity, tokenizer = 256, Tokenizer.from_file(tokenizer_file)
     packed = packing.pack_documents(corpus, read_tokenizer(tokenizer_file), 1, capacity).collect()
