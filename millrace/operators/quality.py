@@ -3,8 +3,8 @@ summaries and the publishing gate.
 
 A rule yields Spark ``Column`` expressions. A suite of rules over one table is
 evaluated in a single scan: each row-level rule becomes a ``count_if``, each
-uniqueness rule an exact distinct count, and each referential rule a left
-join to the distinct non-NULL parent keys followed by a ``count_if``. Only
+uniqueness rule an exact distinct count, and each referential rule a count per
+key, joined to the distinct parent keys. Only
 the result rows (one per rule) ever reach the driver.
 """
 
@@ -158,16 +158,48 @@ def _timestamp(run_ts: dt.datetime) -> Column:
     return F.lit(run_ts).cast("timestamp")
 
 
-def _missing_references(df: DataFrame, rule: Rule, name: str) -> DataFrame:
-    """One row: how many rows of ``df`` hold no value of the referenced column.
+def _failed_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row: the rows of ``df`` and how many of them fail each rule, in one pass.
 
-    Rows are counted per key first, so a key that most rows share is one row
-    in the join.
+    For uniqueness and referential rules, rows are counted per key first, so a
+    key that most rows share is one row in what follows.
     """
-    keys = df.groupBy(col(rule.column).alias("__key")).agg(F.count(F.lit(1)).alias("__rows"))
-    parents = rule.params["ref"].select(col(str(rule.params["ref_column"])).alias("__parent")).distinct()
-    orphans = keys.join(parents, F.col("__key") == F.col("__parent"), "left_anti")
-    return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias(name))
+    keys = {i: f"__key_{i}" for i, r in enumerate(rules) if r.rule_type in ("unique", "referential")}
+    parents = {i: key for i, key in keys.items() if rules[i].rule_type == "referential"}
+    flags = [i for i in range(len(rules)) if i not in keys]
+    failed = {i: f"__failed_{i}" for i in range(len(rules))}
+    rows = df.select(
+        *[(col(rules[i].column) if i in parents else present(df, rules[i].column)).alias(key) for i, key in keys.items()],
+        *[failing_row(df, rules[i]).alias(failed[i]) for i in flags],
+    )
+    counts = [F.count(F.lit(1)).alias("__total"), *[F.count_if(failed[i]).alias(failed[i]) for i in flags]]
+    if not keys:
+        return rows.agg(*counts)
+    # Every set holds all rows, grouped by one of the keys.
+    one_set = [F.grouping(key) == 0 for key in keys.values()]
+    key_set = F.coalesce(*[F.when(own, i) for own, i in zip(one_set, keys)]).alias("__set")
+    grouped = rows.groupingSets([[F.col(key)] for key in keys.values()], *keys.values()).agg(key_set, *counts)
+    # Distinct values are counted before the joins, which then see referential keys only.
+    grouped = grouped.groupBy("__set", *parents.values()).agg(
+        *[F.sum(c).alias(c) for c in ("__total", *[failed[i] for i in flags])],
+        *[F.count(key).alias(key) for i, key in keys.items() if i not in parents],
+    )
+    for i, key in parents.items():
+        known = rules[i].params["ref"].select(col(str(rules[i].params["ref_column"])).alias(f"__parent_{i}")).distinct()
+        grouped = grouped.join(known, F.col(key) == F.col(f"__parent_{i}"), "left")
+
+    def total(column: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0))
+
+    first = F.col("__set") == next(iter(keys))
+    results = [total("__total", first).alias("__total"), *[total(failed[i], first).alias(failed[i]) for i in flags]]
+    for i, key in keys.items():
+        if i in parents:
+            orphans = (F.col("__set") == i) & F.col(f"__parent_{i}").isNull()
+            results.append(total("__total", orphans).alias(failed[i]))
+        else:
+            results.append((total("__total", first) - total(key, F.col("__set") == i)).alias(failed[i]))
+    return grouped.agg(*results)
 
 
 def run_rules(df: DataFrame, rules: Sequence[Rule], run_ts: dt.datetime) -> DataFrame:
@@ -182,23 +214,7 @@ def run_rules(df: DataFrame, rules: Sequence[Rule], run_ts: dt.datetime) -> Data
     )
     if not rules:
         return df.sparkSession.createDataFrame([], schema)
-    total = F.count(F.lit(1)).alias("__total")
-    failed = []
-    for i, rule in enumerate(rules):
-        if rule.rule_type == "referential":
-            continue
-        if rule.rule_type == "unique":
-            f = F.count(F.lit(1)) - F.count_distinct(present(df, rule.column))
-        else:
-            f = F.count_if(failing_row(df, rule))
-        failed.append(f.cast("long").alias(f"__failed_{i}"))
-    counts = df.agg(total, *failed)
-    for i, rule in enumerate(rules):
-        if rule.rule_type == "referential":
-            counts = counts.unionByName(_missing_references(df, rule, f"__failed_{i}"), allowMissingColumns=True)
-    # One row per pass over the table, each with its own counts: together they are one row.
-    counts = counts.agg(*(F.max(c).alias(c) for c in counts.columns))
-
+    counts = _failed_counts(df, rules)
     ts = _timestamp(run_ts)
     rows = [
         F.struct(
